@@ -60,8 +60,7 @@ def prescription_features(doses: DataFrame) -> DataFrame:
 
 def procedure_features(procedure_counts: DataFrame) -> DataFrame:
     """Summed procedure counts per patient and code, as a double."""
-    return (procedure_counts.where(F.col("subject_id").isNotNull()
-                                   & F.col("icd9_code").isNotNull())
+    return (procedure_counts.where(F.col("icd9_code").isNotNull())
             .groupBy("subject_id", "icd9_code")
             .agg(F.sum("featurecount").cast("double").alias("value")))
 

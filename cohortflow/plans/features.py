@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from cohortflow.operators import features as fe
 from cohortflow.operators import models as mo
+from cohortflow.plans import sql_common as sq
 from cohortflow.plans.context import Clinical
 from cohortflow.session import scratch_dir
 from cohortflow.sources import files
@@ -154,3 +155,70 @@ def feature_tuples_text_export(spark: SparkSession, data_dir: str, path: str | N
     path = path or scratch_dir(spark, "feature_tuples")
     files.text_sink(tuple_lines(Clinical(spark, data_dir).merged_features), path, num_files)
     return read_tuple_lines(spark, path)
+
+
+# Reference SQL (DuckDB) stating each job's result.
+
+PATIENT_EXTRACT_SQL = sq.cte("pextract") + "SELECT * FROM pextract"
+
+PRESCRIPTION_EXTRACT_SQL = sq.cte("nrx") + "SELECT * FROM nrx"
+
+LAB_EXTRACT_SQL = sq.cte("labx") + "SELECT * FROM labx"
+
+LAB_FEATURES_SQL = sq.cte("labx") + """
+SELECT subject_id, itemid, sum(featurevalue) AS value FROM labx
+WHERE subject_id IS NOT NULL AND itemid IS NOT NULL GROUP BY subject_id, itemid"""
+
+PRESCRIPTION_FEATURES_SQL = sq.cte("nrx") + """
+SELECT subject_id, drug, sum(featurevalue) AS value FROM nrx
+WHERE drug IS NOT NULL GROUP BY subject_id, drug"""
+
+PROCEDURE_FEATURES_SQL = sq.cte("proccounts") + """
+SELECT subject_id, icd9_code, CAST(sum(featurecount) AS DOUBLE) AS value FROM proccounts
+WHERE icd9_code IS NOT NULL GROUP BY subject_id, icd9_code"""
+
+DEMOGRAPHIC_FEATURES_SQL = sq.cte("demo") + """
+SELECT subject_id, feature, sum(value) AS value FROM demo GROUP BY subject_id, feature"""
+
+DEMOGRAPHIC_FEATURES_LEGACY_SQL = sq.cte("pextract") + """
+SELECT subject_id, 'demo:' || trim(gender) AS feature,
+       sum(CAST(gender_indicator + age_group_indicator AS DOUBLE)) AS value
+FROM pextract WHERE gender_indicator IS NOT NULL GROUP BY 1, 2"""
+
+CONSTANT_EVENT_COUNTS_SQL = """
+SELECT subject_id, feature, CAST(count(*) AS DOUBLE) AS value FROM (
+    SELECT subject_id, 'lab:' || CAST(itemid AS VARCHAR) AS feature FROM labevents
+    WHERE itemid IS NOT NULL
+    UNION ALL
+    SELECT subject_id, 'rx:' || drug FROM prescriptions WHERE drug IS NOT NULL
+    UNION ALL
+    SELECT subject_id, 'proc:' || icd9_code FROM procedures_icd WHERE icd9_code IS NOT NULL) t
+WHERE subject_id IS NOT NULL GROUP BY subject_id, feature"""
+
+MERGED_FEATURE_TUPLES_SQL = sq.cte("merged") + "SELECT * FROM merged"
+
+FEATURE_PATIENTS_SQL = sq.cte("fpatients") + "SELECT * FROM fpatients"
+
+FEATURE_VOCABULARY_SQL = sq.cte("vocab") + "SELECT * FROM vocab"
+
+FEATURE_VECTORS_SQL = sq.cte("merged", "vocab") + """
+SELECT m.subject_id, (SELECT CAST(count(*) AS INTEGER) FROM vocab) AS size,
+       list(v.feature_id ORDER BY v.feature_id) AS indices,
+       list(m.value ORDER BY v.feature_id) AS values
+FROM merged m JOIN vocab v ON v.feature = m.feature GROUP BY m.subject_id"""
+
+STANDARDIZED_FEATURES_SQL = sq.cte("stdz") + "SELECT subject_id, values FROM stdz"
+
+LABELLED_EXAMPLES_SQL = sq.cte("labelled") + "SELECT * FROM labelled"
+
+TRAIN_TEST_SPLIT_SQL = sq.cte("labelled") + """
+SELECT subject_id, label,
+       CASE WHEN CAST('0x' || substr(md5('11:' || CAST(subject_id AS VARCHAR)), 1, 8) AS BIGINT)
+                 / 4294967296.0 < 0.6 THEN 'train' ELSE 'test' END AS split
+FROM labelled"""
+
+EXTRACT_CSV_RELOAD_SQL = PATIENT_EXTRACT_SQL
+
+LIBSVM_EXPORT_RELOAD_SQL = sq.cte("labelled") + "SELECT label, features FROM labelled"
+
+FEATURE_TUPLES_TEXT_EXPORT_SQL = MERGED_FEATURE_TUPLES_SQL

@@ -25,6 +25,7 @@ from cohortflow.operators import evaluation as ev
 from cohortflow.operators import features as fe
 from cohortflow.operators import models as mo
 from cohortflow.operators import profiling as pr
+from cohortflow.plans import sql_common as sq
 from cohortflow.plans.context import Clinical
 from cohortflow.session import scratch_dir
 from cohortflow.sources import files
@@ -192,3 +193,14 @@ def mortality_model_run(spark: SparkSession, data_dir: str,
                         folder: str | None = None) -> DataFrame:
     """Raw tables to extracts, vectors, models and a written metrics table."""
     return run_mortality_models(spark, data_dir, folder or scratch_dir(spark, "mortality_run"))
+
+
+# Reference SQL (DuckDB): the extract row counts and the labelled vectors.
+
+CLINICAL_EXTRACTS_EXPORT_SQL = sq.cte("pextract", "nrx", "proccounts", "labx") + """
+SELECT 'patients' AS extract, count(*) AS row_count FROM pextract
+UNION ALL SELECT 'prescriptions', count(*) FROM nrx
+UNION ALL SELECT 'procedures', count(*) FROM proccounts
+UNION ALL SELECT 'labs', count(*) FROM labx"""
+
+FEATURE_MATRIX_BUILD_SQL = sq.cte("labelled") + "SELECT * FROM labelled"

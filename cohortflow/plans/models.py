@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from cohortflow.operators import evaluation as ev
 from cohortflow.operators import models as mo
+from cohortflow.plans import sql_common as sq
 from cohortflow.plans.context import Clinical
 from cohortflow.plans.features import labelled_vectors
 from cohortflow.session import scratch_dir
@@ -111,3 +112,66 @@ def rule_metrics_report(spark: SparkSession, data_dir: str, path: str | None = N
     files.csv_sink(rule_metrics(_rule_scores(spark, data_dir)), path)
     return files.csv_source(spark, path, REPORT_SCHEMA)
 
+
+
+# Reference SQL (DuckDB) for the fixed-rule evaluation jobs.
+
+_RULE_CURVE = sq.cte("rule") + """,
+g AS (SELECT score AS threshold,
+             sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+             sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg
+      FROM rule GROUP BY score),
+t AS (SELECT sum(pos) AS P, sum(neg) AS N, count(*) AS k FROM g),
+c AS (SELECT threshold,
+             CAST(row_number() OVER (ORDER BY threshold DESC) AS INTEGER) AS point,
+             sum(pos) OVER (ORDER BY threshold DESC) AS cp,
+             sum(neg) OVER (ORDER BY threshold DESC) AS cn
+      FROM g),
+curve AS (
+    SELECT point, threshold, cn / N AS fpr, cp / P AS tpr FROM c, t WHERE P > 0 AND N > 0
+    UNION ALL SELECT 0, NULL, 0.0, 0.0 FROM t WHERE P > 0 AND N > 0
+    UNION ALL SELECT CAST(k + 1 AS INTEGER), NULL, 1.0, 1.0 FROM t WHERE P > 0 AND N > 0)
+"""
+
+RULE_CLASSIFICATION_METRICS_SQL = sq.cte("rule") + """
+SELECT count(*) AS examples,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS precision,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS recall,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS f_measure,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM rule"""
+
+RULE_ROC_CURVE_SQL = _RULE_CURVE + "SELECT * FROM curve"
+
+_AUC = """(
+    SELECT CASE WHEN count(*) > 0 THEN sum((fpr - pf) * (tpr + pt) / 2) END
+    FROM (SELECT fpr, tpr, lag(fpr) OVER (ORDER BY point) AS pf,
+                 lag(tpr) OVER (ORDER BY point) AS pt FROM {curve}) WHERE pf IS NOT NULL)"""
+
+RULE_AREA_UNDER_ROC_SQL = _RULE_CURVE + """,
+hg AS (SELECT prediction AS threshold,
+              sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+              sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg
+       FROM rule GROUP BY prediction),
+ht AS (SELECT sum(pos) AS P, sum(neg) AS N, count(*) AS k FROM hg),
+hc AS (SELECT threshold, CAST(row_number() OVER (ORDER BY threshold DESC) AS INTEGER) AS point,
+              sum(pos) OVER (ORDER BY threshold DESC) AS cp,
+              sum(neg) OVER (ORDER BY threshold DESC) AS cn FROM hg),
+hcurve AS (
+    SELECT point, cn / N AS fpr, cp / P AS tpr FROM hc, ht WHERE P > 0 AND N > 0
+    UNION ALL SELECT 0, 0.0, 0.0 FROM ht WHERE P > 0 AND N > 0
+    UNION ALL SELECT CAST(k + 1 AS INTEGER), 1.0, 1.0 FROM ht WHERE P > 0 AND N > 0)
+SELECT """ + _AUC.format(curve="curve") + " AS auc, " + _AUC.format(curve="hcurve") + " AS auc_hard"
+
+RULE_MEAN_SQUARED_ERROR_SQL = sq.cte("rule") + """
+SELECT avg((label - prediction) * (label - prediction)) AS mse FROM rule"""
+
+RULE_METRICS_REPORT_SQL = f"""
+WITH m AS ({RULE_CLASSIFICATION_METRICS_SQL}),
+a AS ({RULE_AREA_UNDER_ROC_SQL}),
+e AS ({RULE_MEAN_SQUARED_ERROR_SQL})
+SELECT 'age_rule' AS model, 'precision' AS metric, precision AS value FROM m
+UNION ALL SELECT 'age_rule', 'recall', recall FROM m
+UNION ALL SELECT 'age_rule', 'f_measure', f_measure FROM m
+UNION ALL SELECT 'age_rule', 'area_under_roc', auc FROM a
+UNION ALL SELECT 'age_rule', 'mean_squared_error', mse FROM e"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import profiling as pr
 from cohortflow.operators import stays as st
+from cohortflow.plans import sql_common as sq
 from cohortflow.plans.context import Clinical
 
 
@@ -51,3 +52,50 @@ def cohort_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Clinical(spark, data_dir)
     return st.cohort_prescriptions(c.cohort, c.windowed, c.tables.diagnoses_icd,
                                    c.normalized_doses)
+
+
+# Reference SQL (DuckDB): the plain multi-way joins the jobs are equal to.
+
+COHORT_PROCEDURE_COUNTS_SQL = sq.cte("proccounts") + "SELECT * FROM proccounts"
+
+COHORT_PROCEDURE_COUNTS_ONCE_SQL = sq.cte("cohort", "win", "sepsisdx") + """
+SELECT pr.subject_id, pr.icd9_code, count(*) AS featurecount
+FROM cohort c JOIN win a ON a.subject_id = c.subject_id
+JOIN procedures_icd pr ON pr.hadm_id = a.hadm_id
+WHERE EXISTS (SELECT 1 FROM sepsisdx d WHERE d.hadm_id = a.hadm_id)
+GROUP BY pr.subject_id, pr.icd9_code"""
+
+PROCEDURES_BY_ADMISSION_SQL = sq.cte("cohort", "win", "sepsisdx") + """
+SELECT pr.subject_id, pr.icd9_code, a.hadm_id, count(*) AS featurecount
+FROM cohort c JOIN win a ON a.subject_id = c.subject_id
+JOIN sepsisdx d ON d.hadm_id = a.hadm_id
+JOIN procedures_icd pr ON pr.hadm_id = a.hadm_id
+GROUP BY pr.subject_id, pr.icd9_code, a.hadm_id"""
+
+TOP_SEPSIS_PROCEDURES_SQL = sq.cte("proccounts") + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, icd9_code) AS INTEGER) AS rank,
+       icd9_code, total, patients
+FROM (SELECT icd9_code, CAST(sum(featurecount) AS BIGINT) AS total,
+             count(DISTINCT subject_id) AS patients
+      FROM proccounts WHERE icd9_code IS NOT NULL GROUP BY icd9_code)
+ORDER BY total DESC, icd9_code LIMIT 20"""
+
+COHORT_LABS_SQL = sq.cte("cohort", "win", "sepsisdx", "nlabs") + f"""
+SELECT c.subject_id, a.hadm_id, l.row_id AS lab_row_id, l.itemid, l.featurevalue
+FROM cohort c JOIN win a ON a.subject_id = c.subject_id
+JOIN sepsisdx d ON d.hadm_id = a.hadm_id
+JOIN nlabs l ON ({sq.int_text('l.hadm_id')}) = a.hadm_id"""
+
+COHORT_LABS_IN_WINDOW_SQL = sq.cte("cohort", "sepsisdx", "nlabs") + f"""
+SELECT c.subject_id, a.hadm_id, l.row_id AS lab_row_id, l.itemid, l.featurevalue
+FROM cohort c JOIN admissions a ON a.subject_id = c.subject_id AND c.index_date IS NOT NULL
+     AND a.admittime >= c.index_date - INTERVAL 2000 DAY AND a.admittime <= c.index_date
+JOIN sepsisdx d ON d.hadm_id = a.hadm_id
+JOIN nlabs l ON ({sq.int_text('l.hadm_id')}) = a.hadm_id"""
+
+COHORT_PRESCRIPTIONS_SQL = sq.cte("cohort", "win", "sepsisdx", "nrx") + """
+SELECT DISTINCT c.subject_id, r.drug, r.featurevalue
+FROM cohort c JOIN win a ON a.subject_id = c.subject_id
+JOIN sepsisdx d ON d.hadm_id = a.hadm_id
+JOIN nrx r ON r.hadm_id = a.hadm_id
+WHERE r.featurevalue IS NOT NULL AND r.drug IS NOT NULL"""

@@ -24,15 +24,21 @@ def table_name_from_path(path: str) -> str:
     return m.group(1) if m else path
 
 
+# How NULL is spelled in written CSV files, so it stays apart from empty text.
+CSV_NULL = "\\N"
+
+
 def csv_sink(df: DataFrame, path: str) -> str:
     """Write comma-separated text with a header row and every field quoted.
 
-    An earlier output at ``path`` is replaced. NULL is written as an empty
-    unquoted field and empty text as ``""``, so the two read back apart.
+    An earlier output at ``path`` is replaced. Empty text is written as
+    ``""`` and NULL as the marker ``\\N``, so both read back as they were.
+    Every task writes its own part file.
     """
     (df.write.mode("overwrite")
        .option("header", True)
        .option("quoteAll", True)
+       .option("nullValue", CSV_NULL)
        .csv(path))
     return path
 
@@ -65,7 +71,8 @@ def csv_source(
         raise ValueError(f"{path}: header lacks required columns {missing}; found {header}")
     # Read every column as text under the file's own names, then cast by name.
     text_schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
-    raw = spark.read.option("header", True).schema(text_schema).csv(path)
+    raw = (spark.read.option("header", True).option("multiLine", True)
+           .option("nullValue", CSV_NULL).schema(text_schema).csv(path))
     cols = []
     for f in schema.fields:
         src = lower.get(f.name.lower())

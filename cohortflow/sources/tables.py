@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,12 +125,14 @@ class Tables:
         return self.get(table)
 
 
-def typed_patients(patients: DataFrame) -> tuple[DataFrame, Observation]:
+def typed_patients(patients: DataFrame) -> DataFrame:
     """Patients with the death dates held as text converted to timestamps.
 
     ``valid_dod`` is false when ``dod`` is non-NULL text that did not parse.
-    The returned ``Observation`` reports, once the result has been computed,
-    how many rows had such a ``dod`` (``invalid_dod``) without an extra pass.
+    While the result is computed, the number of such rows is reported as the
+    observed metric ``invalid_dod`` of ``patients_conformance``, delivered to
+    the session's query listeners without an extra pass over the data;
+    ``invalid_rows`` counts it on demand.
     """
     out = patients.select(
         "row_id", "subject_id", "gender", "dob",
@@ -140,17 +142,16 @@ def typed_patients(patients: DataFrame) -> tuple[DataFrame, Observation]:
         "expire_flag",
         (F.col("dod").isNull() | parse_date_text("dod").isNotNull()).alias("valid_dod"),
     )
-    obs = Observation("patients_conformance")
-    out = out.observe(obs, F.count(F.when(~F.col("valid_dod"), 1)).alias("invalid_dod"))
-    return out, obs
+    return out.observe("patients_conformance",
+                       F.count(F.when(~F.col("valid_dod"), 1)).alias("invalid_dod"))
 
 
-def typed_labevents(labevents: DataFrame) -> tuple[DataFrame, Observation]:
+def typed_labevents(labevents: DataFrame) -> DataFrame:
     """Lab rows with the stay id held as text converted to an integer.
 
     ``valid_hadm`` is false when ``hadm_id`` was non-NULL text that did not
-    convert (empty text included). The ``Observation`` reports the number of
-    such rows as ``invalid_hadm``.
+    convert (empty text included). The number of such rows is reported as
+    the observed metric ``invalid_hadm`` of ``labevents_conformance``.
     """
     hadm = parse_integer_text("hadm_id")
     out = labevents.select(
@@ -158,6 +159,10 @@ def typed_labevents(labevents: DataFrame) -> tuple[DataFrame, Observation]:
         "value", "valuenum", "valueuom", "flag",
         (F.col("hadm_id").isNull() | hadm.isNotNull()).alias("valid_hadm"),
     )
-    obs = Observation("labevents_conformance")
-    out = out.observe(obs, F.count(F.when(~F.col("valid_hadm"), 1)).alias("invalid_hadm"))
-    return out, obs
+    return out.observe("labevents_conformance",
+                       F.count(F.when(~F.col("valid_hadm"), 1)).alias("invalid_hadm"))
+
+
+def invalid_rows(df: DataFrame, flag: str) -> DataFrame:
+    """One row, ``invalid``: the number of rows whose ``flag`` column is false."""
+    return df.agg(F.count(F.when(~F.col(flag), 1)).alias("invalid"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.operators.cohort import index_date_column
+from cohortflow.plans import sql_common as sq
 from cohortflow.session import scratch_dir
 from cohortflow.sources.tables import SCHEMAS, Tables, table_path
 from cohortflow.streaming import keyed_table
@@ -150,3 +151,15 @@ def streaming_lab_event_counts(spark: SparkSession, data_dir: str,
     start_lab_event_counts(spark, table_path(data_dir, "labevents"), out, ckpt,
                            max_files_per_trigger=1)
     return read_lab_event_counts(spark, out)
+
+
+# Reference SQL (DuckDB): what each stream's table holds once all input arrived.
+
+STREAMING_INDEX_DATES_SQL = sq.cte("idx") + """
+SELECT row_id, subject_id, expire_flag, index_date FROM idx"""
+
+STREAMING_LAB_EVENT_COUNTS_SQL = """
+SELECT subject_id, itemid, count(*) AS events, sum(valuenum) AS valuenum_sum,
+       max(charttime) AS last_charttime
+FROM labevents WHERE subject_id IS NOT NULL AND itemid IS NOT NULL
+GROUP BY subject_id, itemid"""
