@@ -17,6 +17,7 @@ from cohortflow.operators import cohort as co
 from cohortflow.operators import features as fe
 from cohortflow.operators import measurements as me
 from cohortflow.operators import stays as st
+from cohortflow.session import stored
 from cohortflow.sources.tables import Tables
 
 
@@ -71,9 +72,9 @@ class Clinical:
     # Features ---------------------------------------------------------------
     @cached_property
     def merged_features(self) -> DataFrame:
-        return fe.merge_features(fe.feature_tuples(
+        return stored(fe.merge_features(fe.feature_tuples(
             self.lab_extract, self.normalized_doses, self.procedure_counts,
-            self.patient_extract))
+            self.patient_extract)))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -81,4 +82,4 @@ class Clinical:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return fe.feature_vectors(self.merged_features, self.vocabulary)
+        return stored(fe.feature_vectors(self.merged_features, self.vocabulary))

@@ -27,7 +27,7 @@ from cohortflow.operators import models as mo
 from cohortflow.operators import profiling as pr
 from cohortflow.plans import sql_common as sq
 from cohortflow.plans.context import Clinical
-from cohortflow.session import scratch_dir
+from cohortflow.session import scratch_dir, stored
 from cohortflow.sources import files
 from cohortflow.sources.tables import SOURCE_TABLES
 
@@ -115,9 +115,9 @@ def build_feature_matrix(extracts: dict[str, DataFrame]) -> tuple[DataFrame, Dat
     """
     tuples = fe.feature_tuples(extracts["labs"], extracts["prescriptions"],
                                extracts["procedures"], extracts["patients"])
-    merged = fe.merge_features(tuples)
+    merged = stored(fe.merge_features(tuples))
     vocabulary = fe.feature_vocabulary(merged)
-    vectors = fe.feature_vectors(merged, vocabulary)
+    vectors = stored(fe.feature_vectors(merged, vocabulary))
     examples = mo.labelled_examples(fe.standardized_features(vectors), extracts["patients"])
     return examples, vocabulary
 

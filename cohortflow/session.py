@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,3 +40,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and read it from there.
+
+    Used for results that several later steps read, such as the feature
+    tuples (read by the vocabulary and by the vectors) and the vectors (read
+    by the scaler's fit and by its transform): without it each reader would
+    recompute the whole cohort and feature plan. The stored copy sits on
+    shared storage, so losing an executor does not lose it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
