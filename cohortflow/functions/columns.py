@@ -53,7 +53,7 @@ def plain_number(c: str | Column) -> Column:
 
 
 def truncated_number(c: str | Column) -> Column:
-    """The historical truncating reading of a dispensed amount.
+    """The truncating compatibility reading of a dispensed amount.
 
     For plain numbers only: keep three characters from the first dot, or the
     first two characters when there is no dot, and read the kept text as a

@@ -23,7 +23,7 @@ MAX_BROADCAST_UNITS = 100_000
 def dose_values(rx: DataFrame, legacy: bool = False) -> DataFrame:
     """Add ``dose``: the dispensed amount read as a number, NULL if not numeric.
 
-    With ``legacy=True`` the historical truncating reading is used instead
+    With ``legacy=True`` the truncating compatibility reading is used instead
     (three characters from the dot, or the first two without one).
     """
     reader = truncated_number if legacy else plain_number

@@ -17,7 +17,7 @@ def dose_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dose_values_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The historical truncating reading of dispensed amounts."""
+    """The truncating compatibility reading of dispensed amounts."""
     rx = Tables(spark, data_dir).prescriptions
     return me.dose_values(rx, legacy=True).select("row_id", "form_val_disp", "dose")
 

@@ -1,4 +1,4 @@
-"""Feature construction: the thirteen reference cases plus edge cases."""
+"""Feature construction: one-patient sums, gender tuples, vocabulary, vectors, scaling."""
 
 from __future__ import annotations
 
