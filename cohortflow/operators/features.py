@@ -24,8 +24,9 @@ from cohortflow.operators.ordering import checked_broadcast, dense_index
 
 LAB, RX, PROC, DEMO = "lab:", "rx:", "proc:", "demo:"
 
-# Vocabularies with at most this many names are broadcast to the tuples.
-MAX_BROADCAST_VOCABULARY = 2_000_000
+# Vocabularies with at most this many names (a few tens of MB) are broadcast
+# to the tuples; wider ones are joined by a shuffle on the name.
+MAX_BROADCAST_VOCABULARY = 500_000
 
 
 def lab_extract(normalized_labs: DataFrame) -> DataFrame:
@@ -221,3 +222,19 @@ def standardized_features(vectors: DataFrame) -> DataFrame:
     ml = vectors.select("subject_id", to_ml_vector("size", "indices", "values").alias("features"))
     scaled, _ = standardize(ml)
     return scaled.select("subject_id", vector_to_array("scaled").alias("values"))
+
+
+def feature_support(merged: DataFrame) -> DataFrame:
+    """How widely each feature is carried: ``feature, patients, share, total``.
+
+    ``patients`` is the number of patients with a tuple of that name,
+    ``share`` that number over all feature patients, and ``total`` the sum
+    of the values. Rare names (small ``share``) are candidates for pruning
+    before vectors are built. Each (patient, name) appears once in the merged
+    table, so counting rows counts patients; the number of feature patients
+    is a scalar subquery computed once.
+    """
+    n = merged.select(F.count_distinct("subject_id")).scalar()
+    return merged.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("patients"), F.sum("value").alias("total")
+    ).select("feature", "patients", (F.col("patients") / n).alias("share"), "total")

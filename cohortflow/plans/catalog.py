@@ -54,6 +54,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "merged_feature_tuples": features.merged_feature_tuples,
     "feature_patients": features.feature_patients,
     "feature_vocabulary": features.feature_vocabulary,
+    "feature_support_profile": features.feature_support_profile,
     "feature_vectors": features.feature_vectors,
     "standardized_features": features.standardized_features,
     "labelled_examples": features.labelled_examples,

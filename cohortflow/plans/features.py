@@ -79,6 +79,11 @@ def feature_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.feature_patients(Clinical(spark, data_dir).merged_features)
 
 
+def feature_support_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients, share of patients and total value per feature name."""
+    return fe.feature_support(Clinical(spark, data_dir).merged_features)
+
+
 def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature names numbered in binary order."""
     return Clinical(spark, data_dir).vocabulary
@@ -201,6 +206,12 @@ FEATURE_PATIENTS_SQL = sq.cte("fpatients") + "SELECT * FROM fpatients"
 
 FEATURE_VOCABULARY_SQL = sq.cte("vocab") + "SELECT * FROM vocab"
 
+FEATURE_SUPPORT_PROFILE_SQL = sq.cte("merged") + """
+SELECT feature, count(*) AS patients,
+       count(*) / (SELECT count(DISTINCT subject_id) FROM merged) AS share,
+       sum(value) AS total
+FROM merged GROUP BY feature"""
+
 FEATURE_VECTORS_SQL = sq.cte("merged", "vocab") + """
 SELECT m.subject_id, (SELECT CAST(count(*) AS INTEGER) FROM vocab) AS size,
        list(v.feature_id ORDER BY v.feature_id) AS indices,

@@ -27,6 +27,20 @@ from cohortflow.streaming import keyed_table
 
 SEED_BATCH = -1
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    The running totals have one entry per patient (or patient and test), far
+    more than executor memory holds at scale; RocksDB keeps them on local disk
+    and checkpoints them incrementally. A provider set by the user wins.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
 
 def stream_source(spark: SparkSession, path: str) -> str:
     """A file-stream path: folders and globs as they are, a single file as a glob.
@@ -84,6 +98,7 @@ def start_index_dates(spark: SparkSession, patients: DataFrame, chartevents_path
         index_date_column("expire_flag", "_no_chart", "dod").alias("index_date"))
     keyed_table.upsert(seed, output_path, SEED_BATCH)
 
+    prefer_rocksdb_state(spark)
     events = read_event_stream(spark, chartevents_path, "chartevents", max_files_per_trigger)
     latest = (events.where(F.col("subject_id").isNotNull() & F.col("charttime").isNotNull())
                     .groupBy("subject_id").agg(F.max("charttime").alias("last_charttime")))
@@ -111,6 +126,7 @@ def start_lab_event_counts(spark: SparkSession, labevents_path: str, output_path
     Rows without patient or test are skipped. Each micro-batch upserts the
     changed (``subject_id``, ``itemid``) groups with their running totals.
     """
+    prefer_rocksdb_state(spark)
     events = read_event_stream(spark, labevents_path, "labevents", max_files_per_trigger)
     totals = (events.where(F.col("subject_id").isNotNull() & F.col("itemid").isNotNull())
                     .groupBy("subject_id", "itemid")

@@ -55,6 +55,7 @@ JOBS = [
     (features.merged_feature_tuples, features.MERGED_FEATURE_TUPLES_SQL),
     (features.feature_patients, features.FEATURE_PATIENTS_SQL),
     (features.feature_vocabulary, features.FEATURE_VOCABULARY_SQL),
+    (features.feature_support_profile, features.FEATURE_SUPPORT_PROFILE_SQL),
     (features.feature_vectors, features.FEATURE_VECTORS_SQL),
     (features.standardized_features, features.STANDARDIZED_FEATURES_SQL),
     (features.labelled_examples, features.LABELLED_EXAMPLES_SQL),
