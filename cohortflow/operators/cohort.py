@@ -167,6 +167,11 @@ def gender_indicators(patients: DataFrame) -> DataFrame:
                            gender_indicator("gender").alias("gender_indicator"))
 
 
+def exclude_neonates(banded: DataFrame) -> DataFrame:
+    """Drop rows whose age band is ``neonate`` (any case) or NULL (no stay at all)."""
+    return banded.where(F.lower(F.rtrim("age_group")) != "neonate")
+
+
 def cohort_patients(patients: DataFrame, admissions: DataFrame, chartevents: DataFrame,
                     gap_days: int = GAP_DAYS, days: int = WINDOW_DAYS,
                     indexed: DataFrame | None = None,
@@ -186,8 +191,7 @@ def cohort_patients(patients: DataFrame, admissions: DataFrame, chartevents: Dat
     first_windowed = (windowed.where(F.col("subject_id").isNotNull())
                               .groupBy("subject_id")
                               .agg(F.min("admittime").alias("first_admittime")))
-    banded = with_age_groups(indexed, admissions).where(
-        F.col("age_group").isNotNull() & (F.lower(F.rtrim("age_group")) != "neonate"))
+    banded = exclude_neonates(with_age_groups(indexed, admissions))
     joined = banded.join(first_windowed, "subject_id", "left")
     return joined.select(
         "row_id", "subject_id", "gender", "dob", "expire_flag", "first_admittime",
@@ -211,6 +215,11 @@ def sepsis_diagnoses(diagnoses: DataFrame, codes=SEPSIS_CODES, negate: bool = Fa
     return diagnoses.where(cond)
 
 
+def code_row_count(diagnoses: DataFrame, codes=SEPSIS_CODES) -> DataFrame:
+    """One row, ``rows``: the number of diagnosis rows carrying one of ``codes``."""
+    return sepsis_diagnoses(diagnoses, codes).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def patient_diagnoses(patients: DataFrame, admissions: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Every diagnosis linked to its stay and patient (all stays, no window).
 

@@ -159,3 +159,4 @@ def test_sepsis_and_other_counts_overlap(spark):
     other = co.diagnosed_patient_count(pts, adm, dx, negate=True).first().patients
     approx = co.diagnosed_patient_count(pts, adm, dx, approximate=True).first().patients
     assert (sepsis, other, approx) == (1, 1, 1)
+    assert co.code_row_count(dx).first().rows == 1
