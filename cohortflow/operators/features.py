@@ -167,9 +167,10 @@ def feature_vectors(merged: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     ``indices`` ascend strictly; absent features mean 0, while tuples whose
     value is 0 keep their entry. The vocabulary is broadcast once its size is
-    checked; a larger one is joined by a shuffle.
+    checked; a larger one is joined by a shuffle. ``vocabulary`` is the
+    stored output of ``feature_vocabulary``.
     """
-    vocab, _ = checked_broadcast(vocabulary, MAX_BROADCAST_VOCABULARY)
+    vocab, _ = checked_broadcast(vocabulary, MAX_BROADCAST_VOCABULARY, already_stored=True)
     size = vocab.count()
     ided = merged.join(vocab, "feature").select("subject_id", "feature_id", "value")
     grouped = ided.groupBy("subject_id").agg(

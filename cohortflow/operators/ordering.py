@@ -49,10 +49,12 @@ def dense_index(df: DataFrame, order_col: str, index_col: str = "index",
         ).alias("_off"),
     )
     out = local.join(F.broadcast(offsets), _PART)
-    return out.select(
+    numbered = out.select(
         *[c for c in df.columns],
         (F.col("_off") + F.col("_pos")).cast("int").alias(index_col),
     )
+    # Store the numbering itself: later joins and counts read it directly.
+    return numbered.checkpoint(eager=True)
 
 
 def running_sums(df: DataFrame, order_col: str, value_cols: list[str], descending: bool = False,
@@ -80,15 +82,17 @@ def running_sums(df: DataFrame, order_col: str, value_cols: list[str], descendin
     )
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+def checked_broadcast(df: DataFrame, max_rows: int,
+                      already_stored: bool = False) -> tuple[DataFrame, bool]:
     """Broadcast a lookup table only when it is proven small.
 
     The table is checkpointed (so counting it and joining it read the same
-    stored rows), counted, and marked for broadcast only when it holds at most
-    ``max_rows`` rows. Larger tables are returned unmarked, for an ordinary
-    shuffle join that adaptive execution can still split when keys are skewed.
+    stored rows; skipped when ``already_stored``), counted, and marked for
+    broadcast only when it holds at most ``max_rows`` rows. Larger tables are
+    returned unmarked, for an ordinary shuffle join that adaptive execution
+    can still split when keys are skewed.
     """
     checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = df if already_stored else df.checkpoint(eager=True)
     small = stored.count() <= max_rows
     return (F.broadcast(stored) if small else stored), small

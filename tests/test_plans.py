@@ -11,6 +11,7 @@ PREPARATION_JOBS = [
     stays.cohort_procedure_counts, stays.cohort_labs, stays.cohort_labs_in_window,
     stays.cohort_prescriptions, measurements.normalized_doses, measurements.normalized_labs,
     measurements.apply_dose_corrections, features.merged_feature_tuples, features.feature_vectors,
+    features.standardized_features, features.labelled_examples, features.train_test_split,
 ]
 
 
