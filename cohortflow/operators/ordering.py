@@ -19,12 +19,12 @@ _PART = "_range_part"
 
 
 def _ranges(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_PART, F.spark_partition_id()))
+    checkpoint_dir(df.sparkSession)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # small ranges, which keeps them ordered and avoids near-empty tasks.
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    ranged = ranged.sortWithinPartitions(*order).withColumn(_PART, F.spark_partition_id())
     # Range bounds come from sampling; the checkpoint pins the assignment of
     # rows to ranges so the offsets below always match the rows they offset.
     return ranged.checkpoint(eager=True)
