@@ -127,3 +127,36 @@ def test_rule_metrics_consistent(spark, medium_dir):
     m = models.rule_classification_metrics(spark, medium_dir).first()
     mse = models.rule_mean_squared_error(spark, medium_dir).first().mse
     assert mse == pytest.approx(1 - m.accuracy)
+
+
+def planted_examples(spark, n=1200, width=6, seed=3):
+    """Built examples where feature 0 drives the label and the rest is noise."""
+    import random
+
+    rng = random.Random(seed)
+    rows = []
+    for i in range(n):
+        x = [rng.gauss(0, 1) for _ in range(width)]
+        p = 1 / (1 + math.exp(-3 * x[0]))
+        rows.append((i, 1.0 if rng.random() < p else 0.0, x))
+    return spark.createDataFrame(rows, "subject_id long, label double, features array<double>")
+
+
+def held_out_auc(spark, scored, column):
+    from cohortflow.operators import evaluation as ev
+
+    return ev.area_under_roc_column(scored.withColumnRenamed(column, "score")).first().auc
+
+
+def test_models_learn_a_planted_signal(spark):
+    split = mo.train_test_split(planted_examples(spark), 0.6, 11)
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    lr = mo.score_probability(mo.fit_logistic(train), test)
+    assert held_out_auc(spark, lr, "score") > 0.8
+    rf = mo.score_classifier(mo.fit_forest_classifier(train), test)
+    assert held_out_auc(spark, rf, "score") > 0.75
+    svm = mo.score_margin(mo.fit_linear_svm(train), test)
+    assert held_out_auc(spark, svm, "margin") > 0.8
+    reg = mo.score_regression(mo.fit_forest_regressor(train), test)
+    assert held_out_auc(spark, reg, "prediction") > 0.75
