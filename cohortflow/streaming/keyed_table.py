@@ -6,6 +6,12 @@ of the newest batch. Upserts therefore never rewrite earlier data, and a
 micro-batch that Structured Streaming replays after a failure overwrites its
 own folder with the same rows, so replays neither lose nor double-apply
 anything.
+
+``compact`` writes the current rows as one snapshot under the hidden folder
+``_compacted/upto=<id>``; reads then take that snapshot plus only the
+batches after it, so the cost of a read stops growing with the number of
+micro-batches. Superseded batch folders are left for the table's owner to
+expire.
 """
 
 from __future__ import annotations
@@ -16,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
+COMPACTED = "_compacted"
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -27,6 +34,42 @@ def upsert(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the sub-folders named ``<prefix>=<n>`` of ``folder``."""
+    hpath, fs = _hadoop_fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            out.append(int(name.split("=", 1)[1]))
+    return out
+
+
+def latest_compaction(spark: SparkSession, path: str) -> int | None:
+    """Batch id covered by the newest compacted snapshot, if there is one."""
+    ids = _ids(spark, os.path.join(path, COMPACTED), "upto")
+    return max(ids) if ids else None
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the snapshot (as version ``upto``) and of every later batch."""
+    base = latest_compaction(spark, path)
+    batches = spark.read.option("basePath", path).parquet(path)
+    if base is None:
+        return batches
+    snapshot = spark.read.parquet(os.path.join(path, COMPACTED, f"upto={base}"))
+    snapshot = snapshot.withColumn(BATCH_COL, F.lit(base).cast(batches.schema[BATCH_COL].dataType))
+    return batches.where(F.col(BATCH_COL) > base).unionByName(snapshot)
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current table: per key, the row written by the newest batch.
 
@@ -34,8 +77,27 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     runs partially on the map side, so rewriting one hot key many times does
     not pile its versions into one task.
     """
-    stored = spark.read.option("basePath", path).parquet(path)
+    stored = _versions(spark, path)
     values = [c for c in stored.columns if c not in keys and c != BATCH_COL]
     latest = stored.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Write the current rows as a snapshot covering every batch so far.
+
+    Returns the batch id the snapshot covers, or None when the table has no
+    batch newer than its last snapshot. Run it between micro-batches (for
+    example from a scheduler); a snapshot that already exists is kept.
+    """
+    ids = _ids(spark, path, BATCH_COL)
+    if not ids:
+        return None
+    upto = max(ids)
+    base = latest_compaction(spark, path)
+    if base is not None and base >= upto:
+        return None
+    target = os.path.join(path, COMPACTED, f"upto={upto}")
+    read_latest(spark, path, keys).write.mode("errorifexists").parquet(target)
+    return upto

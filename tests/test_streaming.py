@@ -78,3 +78,28 @@ def test_lab_counts_resume_and_replay(spark, workdir):
     keyed_table.upsert(again, out, last)
     assert {(r.subject_id, r.itemid): (r.events, r.valuenum_sum, r.last_charttime)
             for r in sj.read_lab_event_counts(spark, out).collect()} == got
+
+
+def test_compaction_keeps_results_and_later_batches(spark, workdir):
+    cols = ["row_id", "subject_id", "itemid", "charttime", "valuenum"]
+    labs = [(i, 1 + i % 3, 5 + i % 2, T0 + dt.timedelta(hours=i), float(i)) for i in range(30)]
+    landing = os.path.join(workdir, "landing")
+    out, ckpt = os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
+    for k, chunk in enumerate((labs[:10], labs[10:20])):
+        land(raw(spark, "labevents", chunk, cols), landing, f"p{k}")
+    sj.start_lab_event_counts(spark, arrivals(landing), out, ckpt, max_files_per_trigger=1)
+    before = {(r.subject_id, r.itemid): tuple(r) for r in sj.read_lab_event_counts(spark, out).collect()}
+    covered = keyed_table.compact(spark, out, ["subject_id", "itemid"])
+    assert covered == keyed_table.latest_compaction(spark, out)
+    assert keyed_table.compact(spark, out, ["subject_id", "itemid"]) is None
+    assert {(r.subject_id, r.itemid): tuple(r)
+            for r in sj.read_lab_event_counts(spark, out).collect()} == before
+    land(raw(spark, "labevents", labs[20:], cols), landing, "p2")
+    sj.start_lab_event_counts(spark, arrivals(landing), out, ckpt, max_files_per_trigger=1)
+    got = {(r.subject_id, r.itemid): (r.events, r.valuenum_sum)
+           for r in sj.read_lab_event_counts(spark, out).collect()}
+    want = {}
+    for _, s, i, _, v in labs:
+        e, t = want.get((s, i), (0, 0.0))
+        want[(s, i)] = (e + 1, t + v)
+    assert got == want
