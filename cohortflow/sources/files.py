@@ -54,6 +54,7 @@ def csv_source(
     schema: T.StructType,
     name: str | None = None,
     required: tuple[str, ...] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV with a header by column name, with declared types.
 
@@ -62,6 +63,11 @@ def csv_source(
     Columns are then taken by name, in schema order, whatever their position
     in the file. The result is registered as a temporary view named after the
     file unless ``name`` says otherwise.
+
+    ``multi_line`` lets quoted fields span lines. Such files are read one
+    task per file, which suits folders of part files as ``csv_sink`` writes
+    them; turn it off for a few very large single files without line breaks
+    inside fields, so Spark can split them.
     """
     header = csv_header(spark, path)
     lower = {h.lower(): h for h in header}
@@ -71,7 +77,7 @@ def csv_source(
         raise ValueError(f"{path}: header lacks required columns {missing}; found {header}")
     # Read every column as text under the file's own names, then cast by name.
     text_schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
-    raw = (spark.read.option("header", True).option("multiLine", True)
+    raw = (spark.read.option("header", True).option("multiLine", multi_line)
            .option("nullValue", CSV_NULL).schema(text_schema).csv(path))
     cols = []
     for f in schema.fields:
