@@ -51,7 +51,6 @@ EXTRACTS = {
         ("row_id", L), ("subject_id", L), ("itemid", L), ("featurevalue", D))),
 }
 
-COUNT_SCHEMA = _schema(("source", S), ("name", S), ("row_count", L))
 METRIC_SCHEMA = _schema(("model", S), ("metric", S), ("value", D))
 
 
