@@ -132,3 +132,9 @@ def test_feature_patients(spark):
     merged = spark.createDataFrame([(1, "a", 1.0), (1, "b", 1.0), (2, "a", 0.0)],
                                    "subject_id long, feature string, value double")
     assert sorted(r[0] for r in fe.feature_patients(merged).collect()) == [1, 2]
+
+
+def test_standardize_single_patient_gives_zeros(spark):
+    vectors = spark.createDataFrame([(1, 3, [0, 2], [4.0, -1.0])],
+                                    "subject_id long, size int, indices array<int>, values array<double>")
+    assert fe.standardized_features(vectors).first()["values"] == [0.0, 0.0, 0.0]
