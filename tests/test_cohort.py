@@ -1,4 +1,7 @@
-"""Cohort and stay operators on small built tables, odd rows included."""
+"""Cohort and stay operators on small built tables, odd rows included.
+
+All patients, stays, codes and times here are made up for the tests.
+"""
 
 from __future__ import annotations
 

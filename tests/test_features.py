@@ -1,4 +1,7 @@
-"""Feature construction: one-patient sums, gender tuples, vocabulary, vectors, scaling."""
+"""Feature construction: one-patient sums, gender tuples, vocabulary, vectors, scaling.
+
+The patients, events and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

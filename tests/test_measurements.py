@@ -1,4 +1,7 @@
-"""Dose and lab normalization, unit maxima and manual corrections."""
+"""Dose and lab normalization, unit maxima and manual corrections.
+
+All drug orders, lab results and corrections here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Model and sketch jobs: invariants, since their outputs have no exact SQL."""
+"""Model and sketch jobs: invariants, since their outputs have no exact SQL.
+
+The planted examples are made up for the tests; the rest reads the test tables.
+"""
 
 from __future__ import annotations
 

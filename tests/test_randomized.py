@@ -1,4 +1,7 @@
-"""Randomized checks against plain-Python versions of the same rules."""
+"""Randomized checks against plain-Python versions of the same rules.
+
+The generated stays, codes and amounts are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming jobs: several micro-batches, a stop and a resume, replayed batches."""
+"""Streaming jobs: several micro-batches, a stop and a resume, replayed batches.
+
+The patients, chart events and lab results here are made up for the tests.
+"""
 
 from __future__ import annotations
 
