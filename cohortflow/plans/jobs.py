@@ -16,6 +16,7 @@ writes a ``(model, metric, value)`` table.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +78,11 @@ def export_clinical_extracts(c: Clinical, folder: str) -> DataFrame:
         "procedures": c.procedure_counts,
         "labs": c.lab_extract,
     }
-    for name, df in frames.items():
-        files.csv_sink(df, extract_path(folder, name))
+    # The four writes are independent jobs; submitting them together lets
+    # their small stages overlap instead of leaving executors idle between them.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        list(pool.map(lambda item: files.csv_sink(item[1], extract_path(folder, item[0])),
+                      frames.items()))
     written = [_written_rows(spark, extract_path(folder, name))
                .select(F.lit(name).alias("extract"), "row_count") for name in frames]
     result = written[0]
