@@ -155,7 +155,13 @@ def run_mortality_models(spark: SparkSession, data_dir: str, output_dir: str) ->
     split = mo.train_test_split(examples, 0.6, mo.SEED)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    logistic = mo.fit_logistic(train)
+    fsplit = mo.train_test_split(examples, 0.7, mo.SEED)
+    # The two fits are independent; running them side by side keeps the
+    # executors busy while the other model waits on its driver-side steps.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        logistic_fit = pool.submit(mo.fit_logistic, train)
+        forest_fit = pool.submit(mo.fit_forest_regressor, fsplit.where(F.col("split") == "train"))
+        logistic, forest = logistic_fit.result(), forest_fit.result()
     mo.save_model(logistic, os.path.join(output_dir, "logistic_model"))
     scored = mo.score_probability(logistic, test)
     cls = ev.classification_metrics(scored)
@@ -166,8 +172,6 @@ def run_mortality_models(spark: SparkSession, data_dir: str, output_dir: str) ->
         "area_under_roc": ev.area_under_roc_column(scored),
     })
 
-    fsplit = mo.train_test_split(examples, 0.7, mo.SEED)
-    forest = mo.fit_forest_regressor(fsplit.where(F.col("split") == "train"))
     fscored = mo.score_regression(forest, fsplit.where(F.col("split") == "test"))
     forest_rows = ev.metrics_report("forest", {"mean_squared_error": ev.mean_squared_error(fscored)})
 
