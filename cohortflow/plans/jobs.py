@@ -102,11 +102,14 @@ def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     An extract whose header lacks one of its declared columns is rejected.
     """
-    out = {}
-    for name, (file_name, schema) in EXTRACTS.items():
-        out[name] = files.csv_source(spark, os.path.join(folder, file_name), schema,
-                                     name=os.path.splitext(file_name)[0])
-    return out
+    def read(item):
+        name, (file_name, schema) = item
+        return name, files.csv_source(spark, os.path.join(folder, file_name), schema,
+                                      name=os.path.splitext(file_name)[0])
+
+    # Each header check is a small job of its own; run the four together.
+    with ThreadPoolExecutor(max_workers=len(EXTRACTS)) as pool:
+        return dict(pool.map(read, EXTRACTS.items()))
 
 
 def build_feature_matrix(extracts: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
