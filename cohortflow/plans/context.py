@@ -9,6 +9,7 @@ Spark can reuse the exchanges.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +73,14 @@ class Clinical:
     # Features ---------------------------------------------------------------
     @cached_property
     def merged_features(self) -> DataFrame:
+        # The lab and dose normalizations each run a small job for their unit
+        # maxima; they do not depend on each other, so build them together.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            labs = pool.submit(lambda: self.lab_extract)
+            doses = pool.submit(lambda: self.normalized_doses)
+            lab_extract, normalized_doses = labs.result(), doses.result()
         return stored(fe.merge_features(fe.feature_tuples(
-            self.lab_extract, self.normalized_doses, self.procedure_counts,
-            self.patient_extract)))
+            lab_extract, normalized_doses, self.procedure_counts, self.patient_extract)))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
