@@ -8,7 +8,7 @@
 rows. ``mortality`` runs the whole flow and writes extracts, vectors, the
 model and the metrics table under OUTPUT_DIR. Session settings (master,
 memory, ``spark.checkpoint.dir``) come from ``spark-submit`` or the
-environment as usual.
+environment as usual; the web UI stays off unless ``spark.ui.enabled`` is set.
 """
 
 from __future__ import annotations
@@ -37,9 +37,14 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(JOBS)))
         return 0
 
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"cohortflow {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"cohortflow {args.command}")
+    if SparkConf().get("spark.ui.enabled", None) is None:
+        # Batch runs need no web UI; a setting from spark-submit still wins.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     if args.command == "run":
         df = JOBS[args.job](spark, args.data_dir)
         if args.out:
