@@ -43,3 +43,18 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     a = sorted(me.normalize_doses(rx).collect())
     b = sorted(me.normalize_doses(rx.repartition(13)).collect())
     assert a == b
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from pyspark.sql import functions as F
+
+    from cohortflow.operators.ordering import checked_broadcast
+
+    lookup = spark.createDataFrame([(i, i * 10) for i in range(5)], "k int, v int")
+    facts = spark.range(100).select((F.col("id") % 5).cast("int").alias("k"))
+    small, is_small = checked_broadcast(lookup, max_rows=5)
+    large, is_large = checked_broadcast(lookup, max_rows=4)
+    assert is_small and not is_large
+    hinted = facts.join(small, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in hinted
+    assert sorted(facts.join(small, "k").collect()) == sorted(facts.join(large, "k").collect())
