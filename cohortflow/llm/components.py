@@ -29,9 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(edges)
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        root = both.groupBy("u").agg(F.least("u", F.min("v")).alias("root"))
+        # Roots are stored, so that both sides of each join are dealt anew and
+        # Spark can split the rows of a node with very many neighbours.
+        root = saved(both.groupBy("u").agg(F.least("u", F.min("v")).alias("root")), "roots")
         larger = both.where("v > u").join(root, "u").select(F.col("v").alias("u"), F.col("root").alias("v"))
-        root = larger.groupBy("u").agg(F.min("v").alias("root"))
+        root = saved(larger.groupBy("u").agg(F.min("v").alias("root")), "roots")
         smaller = larger.join(root, "u").where("v != root").select(F.col("v").alias("u"), F.col("root").alias("v"))
         edges = saved(smaller.union(root).distinct(), "links")
         before, state = state, _state(edges)
