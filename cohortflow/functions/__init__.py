@@ -1,37 +1 @@
 """Column-level building blocks: predicates, parsers, bands and codes."""
-
-from cohortflow.functions.columns import (
-    AGE_BANDS,
-    SEPSIS_CODES,
-    age_group,
-    age_group_indicator,
-    age_in_years,
-    gender_indicator,
-    is_plain_number,
-    minus_days,
-    parse_date_text,
-    parse_integer_text,
-    plain_number,
-    split_fraction,
-    strip_whitespace,
-    truncated_number,
-    unit_key,
-)
-
-__all__ = [
-    "AGE_BANDS",
-    "SEPSIS_CODES",
-    "age_group",
-    "age_group_indicator",
-    "age_in_years",
-    "gender_indicator",
-    "is_plain_number",
-    "minus_days",
-    "parse_date_text",
-    "parse_integer_text",
-    "plain_number",
-    "split_fraction",
-    "strip_whitespace",
-    "truncated_number",
-    "unit_key",
-]

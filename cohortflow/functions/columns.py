@@ -92,8 +92,8 @@ def minus_days(ts: str | Column, days: int) -> Column:
 
 
 def gender_indicator(gender: str | Column) -> Column:
-    """1 for male, 0 for female, NULL otherwise; case and trailing spaces ignored."""
-    g = unit_key(gender)
+    """1 for male, 0 for female, NULL otherwise; case and trailing white space ignored."""
+    g = F.lower(F.regexp_replace(col(gender), r"\s+\z", ""))
     return F.when(g == "m", F.lit(1)).when(g == "f", F.lit(0)).cast("int")
 
 

@@ -14,7 +14,7 @@ from cohortflow.plans import sql_common as sq
 from cohortflow.plans.context import Clinical
 from cohortflow.session import scratch_dir
 from cohortflow.sources.files import snapshot_table
-from cohortflow.sources.tables import SOURCE_TABLES, Tables, typed_labevents, typed_patients
+from cohortflow.sources.tables import SOURCE_TABLES, Tables, reported, typed_labevents, typed_patients
 
 WINDOW_COLUMNS = ["row_id", "subject_id", "hadm_id", "admittime", "dischtime",
                   "admission_type", "hospital_expire_flag"]
@@ -135,17 +135,13 @@ def sepsis_mortality_by_age_group(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def patients_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients with death dates converted from text; bad dates are flagged.
-
-    The number of unparseable ``dod`` values is reported as an observed
-    metric to the session's query listeners when the result is computed.
-    """
-    return typed_patients(Tables(spark, data_dir).patients)
+    """Patients with death dates converted from text; bad dates are flagged and their number logged."""
+    return reported(typed_patients(Tables(spark, data_dir).patients), "valid_dod")
 
 
 def labevents_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lab rows with the stay id converted from text; bad ids are flagged and counted."""
-    return typed_labevents(Tables(spark, data_dir).labevents)
+    """Lab rows with the stay id converted from text; bad ids are flagged and their number logged."""
+    return reported(typed_labevents(Tables(spark, data_dir).labevents), "valid_hadm")
 
 
 def windowed_admissions_snapshot(spark: SparkSession, data_dir: str,

@@ -23,19 +23,19 @@ PATIENT_EXTRACT_SCHEMA = T.StructType([
 ])
 
 
-def patient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort patients with gender, indicators and mortality flag."""
-    return Clinical(spark, data_dir).patient_extract
+def patient_extract(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the cohort's gender, indicators and mortality flag as CSV and return the rows read back."""
+    return files.written_extract(Clinical(spark, data_dir).patient_extract, path or scratch_dir(spark, "PATIENTS_X"))
 
 
-def prescription_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every drug order with a numeric dose, normalized by its unit."""
-    return Clinical(spark, data_dir).normalized_doses
+def prescription_extract(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every drug order with its normalized dose as CSV and return the rows read back."""
+    return files.written_extract(Clinical(spark, data_dir).normalized_doses, path or scratch_dir(spark, "PRESCRIPTIONS_X"))
 
 
-def lab_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lab result with a unit-normalized value."""
-    return Clinical(spark, data_dir).lab_extract
+def lab_extract(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every lab result with its unit-normalized value as CSV and return the rows read back."""
+    return files.written_extract(Clinical(spark, data_dir).lab_extract, path or scratch_dir(spark, "LABEVENTS_X"))
 
 
 def lab_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def extract_csv_reload(spark: SparkSession, data_dir: str, folder: str | None =
     """
     folder = folder or scratch_dir(spark, "extracts")
     path = f"{folder}/PATIENTS_X.csv"
-    files.csv_sink(patient_extract(spark, data_dir), path)
+    files.csv_sink(Clinical(spark, data_dir).patient_extract, path)
     return files.csv_source(spark, path, PATIENT_EXTRACT_SCHEMA)
 
 
@@ -155,8 +155,8 @@ def read_tuple_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def feature_tuples_text_export(spark: SparkSession, data_dir: str, path: str | None = None,
-                               num_files: int = 8) -> DataFrame:
-    """Write merged tuples as text lines over ``num_files`` files and read them back."""
+                               num_files: int | None = None) -> DataFrame:
+    """Write merged tuples as text lines, one file per task unless told otherwise, and read them back."""
     path = path or scratch_dir(spark, "feature_tuples")
     files.text_sink(tuple_lines(Clinical(spark, data_dir).merged_features), path, num_files)
     return read_tuple_lines(spark, path)

@@ -104,8 +104,9 @@ def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """
     def read(item):
         name, (file_name, schema) = item
+        # Only the drug names can hold line breaks; the other files may be split.
         return name, files.csv_source(spark, os.path.join(folder, file_name), schema,
-                                      name=os.path.splitext(file_name)[0])
+                                      name=os.path.splitext(file_name)[0], multi_line=name == "prescriptions")
 
     # Each header check is a small job of its own; run the four together.
     with ThreadPoolExecutor(max_workers=len(EXTRACTS)) as pool:

@@ -8,11 +8,13 @@ from cohortflow.operators import profiling as pr
 from cohortflow.operators import stays as st
 from cohortflow.plans import sql_common as sq
 from cohortflow.plans.context import Clinical
+from cohortflow.session import scratch_dir
+from cohortflow.sources.files import written_extract
 
 
-def cohort_procedure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Procedures per patient and code in windowed sepsis stays (the procedure extract)."""
-    return Clinical(spark, data_dir).procedure_counts
+def cohort_procedure_counts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write procedures per patient and code in windowed sepsis stays as CSV and return the rows read back."""
+    return written_extract(Clinical(spark, data_dir).procedure_counts, path or scratch_dir(spark, "PROCEDURES_X"))
 
 
 def cohort_procedure_counts_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,26 +20,36 @@ def table_name_from_path(path: str) -> str:
     ``data/PATIENTS_X.csv`` gives ``PATIENTS_X``; a path that ends in no word
     is returned unchanged.
     """
-    m = re.search(r"(\w+)(\.csv)?$", path)
-    return m.group(1) if m else path
+    for text in (path.removesuffix(".csv"), path):
+        word = re.split(r"\W", text)[-1]
+        if word:
+            return word
+    return path
 
 
 # How NULL is spelled in written CSV files, so it stays apart from empty text.
 CSV_NULL = "\\N"
+# Text that could be taken for it: backslashes and an N. It is written with one
+# backslash more, which reading takes off again.
+LIKE_NULL = r"^\\+N$"
+# Quotes inside fields are doubled, so a backslash is a character like others,
+# and white space at the edges of a field belongs to it.
+CSV_FORMAT = {"header": True, "nullValue": CSV_NULL, "escape": '"',
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def csv_sink(df: DataFrame, path: str) -> str:
     """Write comma-separated text with a header row and every field quoted.
 
     An earlier output at ``path`` is replaced. Empty text is written as
-    ``""`` and NULL as the marker ``\\N``, so both read back as they were.
-    Every task writes its own part file.
+    ``""`` and NULL as the marker ``\\N``, so both read back as they were, as
+    do white space at the edges and text that looks like the marker. Every
+    task writes its own part file.
     """
-    (df.write.mode("overwrite")
-       .option("header", True)
-       .option("quoteAll", True)
-       .option("nullValue", CSV_NULL)
-       .csv(path))
+    marked = df.select(*[
+        F.when(F.col(f.name).rlike(LIKE_NULL), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+    marked.write.mode("overwrite").options(**CSV_FORMAT, quoteAll=True).csv(path)
     return path
 
 
@@ -77,15 +87,15 @@ def csv_source(
         raise ValueError(f"{path}: header lacks required columns {missing}; found {header}")
     # Read every column as text under the file's own names, then cast by name.
     text_schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
-    raw = (spark.read.option("header", True).option("multiLine", multi_line)
-           .option("nullValue", CSV_NULL).schema(text_schema).csv(path))
+    raw = spark.read.options(**CSV_FORMAT, multiLine=multi_line).schema(text_schema).csv(path)
     cols = []
     for f in schema.fields:
         src = lower.get(f.name.lower())
         if src is None:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
-            cols.append(F.col(src).alias(f.name))
+            text = F.col(src)
+            cols.append(F.when(text.rlike(LIKE_NULL), F.substring(text, 2, F.length(text))).otherwise(text).alias(f.name))
         else:
             cols.append(F.col(src).try_cast(f.dataType).alias(f.name))
     df = raw.select(*cols)
@@ -93,6 +103,16 @@ def csv_source(
     return df
 
 
+def written_extract(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` with :func:`csv_sink` and return the rows as the files hold them.
+
+    Files without a text column have no line breaks inside fields, so Spark
+    may split them.
+    """
+    has_text = any(isinstance(f.dataType, T.StringType) for f in df.schema.fields)
+    return csv_source(df.sparkSession, csv_sink(df, path), df.schema, multi_line=has_text)
+
+
 def libsvm_sink(examples: DataFrame, path: str, label_col: str = "label",
                 features_col: str = "features") -> str:
     """Write ``label index:value ...`` lines, indices from 1.

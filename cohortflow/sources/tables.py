@@ -8,6 +8,7 @@ what the schema names lets Spark prune every other column at the scan.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 
 from cohortflow.functions.columns import parse_date_text, parse_integer_text
 
+logger = logging.getLogger(__name__)
+
 L, I, S, D, TS = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType(), T.TimestampNTZType()
 
 
@@ -129,12 +132,9 @@ def typed_patients(patients: DataFrame) -> DataFrame:
     """Patients with the death dates held as text converted to timestamps.
 
     ``valid_dod`` is false when ``dod`` is non-NULL text that did not parse.
-    While the result is computed, the number of such rows is reported as the
-    observed metric ``invalid_dod`` of ``patients_conformance``, delivered to
-    the session's query listeners without an extra pass over the data;
-    ``invalid_rows`` counts it on demand.
+    :func:`reported` logs the number of such rows.
     """
-    out = patients.select(
+    return patients.select(
         "row_id", "subject_id", "gender", "dob",
         parse_date_text("dod").alias("dod"),
         parse_date_text("dod_hosp").alias("dod_hosp"),
@@ -142,27 +142,29 @@ def typed_patients(patients: DataFrame) -> DataFrame:
         "expire_flag",
         (F.col("dod").isNull() | parse_date_text("dod").isNotNull()).alias("valid_dod"),
     )
-    return out.observe("patients_conformance",
-                       F.count(F.when(~F.col("valid_dod"), 1)).alias("invalid_dod"))
 
 
 def typed_labevents(labevents: DataFrame) -> DataFrame:
     """Lab rows with the stay id held as text converted to an integer.
 
     ``valid_hadm`` is false when ``hadm_id`` was non-NULL text that did not
-    convert (empty text included). The number of such rows is reported as
-    the observed metric ``invalid_hadm`` of ``labevents_conformance``.
+    convert (empty text included). :func:`reported`
+    logs the number of such rows.
     """
     hadm = parse_integer_text("hadm_id")
-    out = labevents.select(
+    return labevents.select(
         "row_id", "subject_id", hadm.alias("hadm_id"), "itemid", "charttime",
         "value", "valuenum", "valueuom", "flag",
         (F.col("hadm_id").isNull() | hadm.isNotNull()).alias("valid_hadm"),
     )
-    return out.observe("labevents_conformance",
-                       F.count(F.when(~F.col("valid_hadm"), 1)).alias("invalid_hadm"))
 
 
-def invalid_rows(df: DataFrame, flag: str) -> DataFrame:
-    """One row, ``invalid``: the number of rows whose ``flag`` column is false."""
-    return df.agg(F.count(F.when(~F.col(flag), 1)).alias("invalid"))
+def invalid_rows(df: DataFrame, flag: str) -> int:
+    """How many rows have a false ``flag``, that is a value that did not convert."""
+    return df.where(~F.col(flag)).count()
+
+
+def reported(df: DataFrame, flag: str) -> DataFrame:
+    """``df`` itself, after logging how many of its rows did not convert."""
+    logger.warning("%d rows have a value that did not convert (%s is false)", invalid_rows(df, flag), flag)
+    return df

@@ -155,7 +155,7 @@ def streaming_index_dates(spark: SparkSession, data_dir: str,
     folder = folder or scratch_dir(spark, "streaming_index_dates")
     out, ckpt = os.path.join(folder, "index_dates"), os.path.join(folder, "checkpoint")
     start_index_dates(spark, Tables(spark, data_dir).patients,
-                      table_path(data_dir, "chartevents"), out, ckpt, max_files_per_trigger=1)
+                      table_path(data_dir, "chartevents"), out, ckpt)
     return read_index_dates(spark, out)
 
 
@@ -164,8 +164,7 @@ def streaming_lab_event_counts(spark: SparkSession, data_dir: str,
     """Lab totals maintained from the lab result stream, read once it has caught up."""
     folder = folder or scratch_dir(spark, "streaming_lab_counts")
     out, ckpt = os.path.join(folder, "lab_counts"), os.path.join(folder, "checkpoint")
-    start_lab_event_counts(spark, table_path(data_dir, "labevents"), out, ckpt,
-                           max_files_per_trigger=1)
+    start_lab_event_counts(spark, table_path(data_dir, "labevents"), out, ckpt)
     return read_lab_event_counts(spark, out)
 
 

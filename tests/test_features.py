@@ -15,46 +15,27 @@ def as_dict(df, *keys):
     return {tuple(r[k] for k in keys): r["value"] for r in df.collect()}
 
 
-CASES = [
-    (["A"], {"A": 1.0}),
-    (["A", "B"], {"A": 1.0, "B": 1.0}),
-    (["A", "A"], {"A": 2.0}),
-    (["code1", "code1", "code2"], {"code1": 2.0, "code2": 1.0}),
-]
-
-
-@pytest.mark.parametrize("names,want", CASES)
-def test_lab_features_cases(spark, names, want):
-    rows = [(1, i, 1, n, 1.0) for i, n in enumerate(names)]
-    # Lab items are numbered; map the case's names onto item ids.
-    ids = {n: k for k, n in enumerate(sorted(set(names)))}
-    df = spark.createDataFrame([(r[0], ids[r[3]], r[4]) for r in rows],
-                               "subject_id long, itemid long, featurevalue double")
-    got = as_dict(fe.lab_features(df), "subject_id", "itemid")
-    assert got == {(1, ids[k]): v for k, v in want.items()}
-
-
-@pytest.mark.parametrize("names,want", CASES)
-def test_prescription_features_cases(spark, names, want):
-    df = spark.createDataFrame([(1, n, 1.0) for n in names],
-                               "subject_id long, drug string, featurevalue double")
-    assert as_dict(fe.prescription_features(df), "subject_id", "drug") == {
-        (1, k): v for k, v in want.items()}
+# Events of several patients as (patient, item, value), and their sums.
+EVENTS = [(7, 40, 0.25), (7, 41, 3.0), (9, 40, 0.5), (7, 40, 0.5), (9, 40, -2.0), (7, 41, 0.0)]
+SUMS = {(7, 40): 0.75, (7, 41): 3.0, (9, 40): -1.5}
 
 
-@pytest.mark.parametrize("names,want", CASES)
-def test_procedure_features_cases(spark, names, want):
-    df = spark.createDataFrame([(1, n, 1) for n in names],
-                               "subject_id long, icd9_code string, featurecount long")
-    assert as_dict(fe.procedure_features(df), "subject_id", "icd9_code") == {
-        (1, k): v for k, v in want.items()}
+def test_lab_values_add_up_by_patient_and_item(spark):
+    df = spark.createDataFrame(EVENTS, "subject_id long, itemid long, featurevalue double")
+    assert as_dict(fe.lab_features(df), "subject_id", "itemid") == SUMS
 
 
-def test_gender_feature_case(spark):
-    pts = spark.createDataFrame([(1, "M", 1, 1, 1)], "subject_id long, gender string, "
-                                "gender_indicator int, expire_flag int, age_group_indicator int")
-    got = as_dict(fe.demographic_features(pts), "subject_id", "feature")
-    assert got[(1, "demo:M")] == 1.0
+def test_doses_add_up_by_patient_and_exact_drug_name(spark):
+    names = {40: "Heparin", 41: "Heparin "}
+    df = spark.createDataFrame([(p, names[i], v) for p, i, v in EVENTS], "subject_id long, drug string, featurevalue double")
+    assert as_dict(fe.prescription_features(df), "subject_id", "drug") == {(p, names[i]): v for (p, i), v in SUMS.items()}
+
+
+def test_procedure_counts_add_up_by_patient_and_code(spark):
+    df = spark.createDataFrame([(3, "0331", 2), (4, "0331", 5), (3, "0331", 4), (3, "331", 1)],
+                               "subject_id long, icd9_code string, featurecount long")
+    assert as_dict(fe.procedure_features(df), "subject_id", "icd9_code") == {
+        (3, "0331"): 6.0, (4, "0331"): 5.0, (3, "331"): 1.0}
 
 
 def test_sums_are_sums_not_counts(spark):

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.plans import features, stays
 from cohortflow.plans.features import read_tuple_lines, tuple_lines
-from cohortflow.sources import files
+from cohortflow.sources import files, tables
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                        T.StructField("v", T.DoubleType())])
@@ -28,6 +30,33 @@ def test_csv_round_trip_keeps_nulls_empty_text_and_commas(spark, workdir):
     assert files.csv_source(spark, path, SCHEMA).count() == 1
 
 
+def test_csv_round_trip_keeps_edge_white_space_and_text_like_the_null_marker(spark, workdir):
+    names = ["X", "X ", " X", "\t", "\\N", "\\\\N", "a\\", '\\"', "\\n", None]
+    df = spark.createDataFrame(list(enumerate(names)), "id long, name string")
+    back = files.written_extract(df, os.path.join(workdir, "names.csv"))
+    assert [r.name for r in back.orderBy("id").collect()] == names
+
+
+@pytest.mark.parametrize("job", [features.patient_extract, features.prescription_extract, features.lab_extract,
+                                 stays.cohort_procedure_counts])
+def test_extracts_are_written_with_header_and_quotes(spark, small_dir, workdir, job):
+    path = os.path.join(workdir, "extract.csv")
+    files.csv_sink(spark.range(3), path)  # an earlier output, to be replaced
+    rows = job(spark, small_dir, path)
+    lines = spark.read.text(path).limit(1).first()[0]
+    assert lines == ",".join(f'"{c}"' if lines[0] == '"' else c for c in rows.columns)
+    assert rows.count() > 3
+
+
+def test_rows_that_do_not_convert_are_counted(spark, caplog):
+    patients = spark.createDataFrame([(1, "2101-02-03"), (2, "soon"), (3, None), (4, "")], "row_id long, dod string")
+    for name in ("subject_id", "gender", "dob", "dod_hosp", "dod_ssn", "expire_flag"):
+        patients = patients.withColumn(name, F.lit(None).cast("string"))
+    typed = tables.reported(tables.typed_patients(patients), "valid_dod")
+    assert tables.invalid_rows(typed, "valid_dod") == 2
+    assert "2 rows have a value that did not convert" in caplog.text
+
+
 def test_csv_reads_by_header_name_and_rejects_missing_columns(spark, workdir):
     path = os.path.join(workdir, "reordered.csv")
     swapped = spark.createDataFrame([("x", 2.0, 7)], "name string, v double, id long")
