@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType
 BUCKETS, DIMENSIONS, GRAMS = 1 << 18, 8, (3, 4, 5)
 EPOCHS, RATE, SEED = 5, 0.5, 11
 #: Most labelled documents that the classifier is trained on.
-SAMPLE = 4000
+SAMPLE = 3000
 #: Share of each form token, as a part of all subwords of the text.
 FORM_SHARE = 0.25
 CACHED_WORDS = 500_000
