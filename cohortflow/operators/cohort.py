@@ -205,6 +205,36 @@ def age_group_histogram(patients: DataFrame, admissions: DataFrame) -> DataFrame
             .groupBy("age_group").agg(F.count(F.lit(1)).alias("patients")))
 
 
+#: The steps of patient selection, in order.
+SELECTION_STEPS = ("all", "admitted", "not_newborn", "outcome_known", "index_date_known", "windowed_stay", "sepsis_stay")
+
+
+def cohort_attrition(indexed: DataFrame, admissions: DataFrame, windowed: DataFrame, diagnoses: DataFrame,
+                     codes=SEPSIS_CODES) -> DataFrame:
+    """How many patient rows, and deaths, remain after each selection step.
+
+    Returns ``step, criterion, patients, deaths, removed``, always one row per
+    step. Every patient row gets the number of steps it passes, and one
+    aggregation counts them all.
+    """
+    septic = sepsis_diagnoses(diagnoses, codes).select("hadm_id").distinct().withColumn("_septic", F.lit(True))
+    stays = windowed.select("subject_id", "hadm_id").join(septic, "hadm_id", "left") \
+        .groupBy("subject_id").agg(F.coalesce(F.max("_septic"), F.lit(False)).alias("_septic"))
+    rows = with_age_groups(indexed, admissions).join(stays, "subject_id", "left")
+    tests = [F.col("age_group").isNotNull(), F.col("age_group") != "neonate", F.col("expire_flag").isin(0, 1),
+             F.col("index_date").isNotNull(), F.col("_septic").isNotNull(), F.col("_septic")]
+    # The first test that a row fails, or that has no answer, is where it leaves.
+    passed = F.coalesce(*[F.when(~F.coalesce(test, F.lit(False)), n) for n, test in enumerate(tests, 1)],
+                        F.lit(len(SELECTION_STEPS)))
+    steps = range(1, len(SELECTION_STEPS) + 1)
+    counts = rows.select(passed.alias("_passed"), "expire_flag").agg(
+        *[F.count_if(F.col("_passed") >= k).alias(f"n{k}") for k in steps],
+        *[F.count_if((F.col("_passed") >= k) & (F.col("expire_flag") == 1)).alias(f"d{k}") for k in steps])
+    return counts.select(F.inline(F.array(*[F.struct(
+        F.lit(k).alias("step"), F.lit(SELECTION_STEPS[k - 1]).alias("criterion"), F.col(f"n{k}").alias("patients"),
+        F.col(f"d{k}").alias("deaths"), (F.col(f"n{max(1, k - 1)}") - F.col(f"n{k}")).alias("removed")) for k in steps])))
+
+
 def sepsis_diagnoses(diagnoses: DataFrame, codes=SEPSIS_CODES, negate: bool = False) -> DataFrame:
     """Diagnosis rows whose code is (or with ``negate`` is not) in ``codes``.
 

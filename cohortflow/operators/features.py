@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.operators.ordering import checked_broadcast, dense_index
+from cohortflow.session import scratch_dir
 
 LAB, RX, PROC, DEMO = "lab:", "rx:", "proc:", "demo:"
 
@@ -183,20 +184,23 @@ def feature_vectors(merged: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def to_ml_vector(size: str, indices: str, values: str) -> Column:
-    """A sparse ``pyspark.ml`` vector built in the JVM from size, indices and values.
+def with_ml_vectors(vectors: DataFrame) -> DataFrame:
+    """Store ``vectors`` with ``features``, a sparse ``pyspark.ml`` vector.
 
-    ``VectorUDT`` is stored as ``struct<type, size, indices, values>`` with
-    type 0 for sparse. No cast reaches a UDT, but JSON parsing with a UDT
-    schema does, so the struct goes through ``to_json``/``from_json`` without
-    any Python. Indices must ascend strictly.
+    The column replaces ``size``, ``indices`` and ``values``; all others stay.
+    Spark keeps such a vector as a struct, and although no cast makes one of
+    a plain struct, a Parquet reader that is told the type does. Solvers that
+    pass over the rows many times then read the stored copy. Indices must
+    ascend strictly.
     """
     from pyspark.ml.linalg import VectorUDT
 
-    raw = F.struct(F.lit(0).cast("byte").alias("type"), F.col(size).cast("int").alias("size"),
-                   F.col(indices).alias("indices"), F.col(values).alias("values"))
-    schema = T.StructType([T.StructField("v", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(raw.alias("v"))), schema)["v"]
+    spark = vectors.sparkSession
+    others = [f for f in vectors.schema.fields if f.name not in ("size", "indices", "values")]
+    sparse = F.struct(F.lit(0).cast("byte").alias("type"), F.col("size").cast("int").alias("size"), "indices", "values")
+    path = scratch_dir(spark, "vectors")
+    vectors.select(*[f.name for f in others], sparse.alias("features")).write.parquet(path)
+    return spark.read.schema(T.StructType([*others, T.StructField("features", VectorUDT())])).parquet(path)
 
 
 def standardize(vectors: DataFrame, fit_on: DataFrame | None = None, with_mean: bool = True,
@@ -216,15 +220,19 @@ def standardize(vectors: DataFrame, fit_on: DataFrame | None = None, with_mean:
     return model.transform(vectors), model
 
 
-def standardized_features(vectors: DataFrame) -> DataFrame:
-    """Dense standardized values per patient: ``subject_id, values`` (``array<double>``)."""
+def standardized_values(ml_vectors: DataFrame) -> DataFrame:
+    """Dense standardized values of ``features`` per patient: ``subject_id, values``."""
     from pyspark.ml.functions import vector_to_array
 
-    ml = vectors.select("subject_id", to_ml_vector("size", "indices", "values").alias("features"))
-    scaled, _ = standardize(ml)
+    scaled, _ = standardize(ml_vectors)
     return scaled.select("subject_id", vector_to_array("scaled").alias("values"))
 
 
+def standardized_features(vectors: DataFrame) -> DataFrame:
+    """As ``standardized_values``, for the output of ``feature_vectors``."""
+    return standardized_values(with_ml_vectors(vectors))
+
+
 def feature_support(merged: DataFrame) -> DataFrame:
     """How widely each feature is carried: ``feature, patients, share, total``.
 

@@ -46,18 +46,20 @@ def dose_unit_max(rx: DataFrame, legacy: bool = False) -> DataFrame:
     return rows.groupBy("unit").agg(F.max(plain_number("form_val_disp")).alias("max_dose"))
 
 
-def normalize_doses(rx: DataFrame, legacy: bool = False, keep_missing: bool = False) -> DataFrame:
+def normalize_doses(rx: DataFrame, legacy: bool = False, keep_missing: bool = False,
+                    extra: tuple[str, ...] = ()) -> DataFrame:
     """Scale doses by their unit's maximum.
 
     ``featurevalue`` is dose / maximum when the unit is not NULL and its
     maximum is positive; otherwise the dose stays unscaled. Legacy quotients
     are rounded to 6 places. Rows without a dose are removed unless
     ``keep_missing`` is set, in which case their ``featurevalue`` is NULL.
-    Returns ``row_id, subject_id, hadm_id, drug, featurevalue``.
+    Returns ``row_id, subject_id, hadm_id, drug, featurevalue`` and the
+    ``extra`` columns of the orders.
     """
     maxima, _ = checked_broadcast(dose_unit_max(rx, legacy), MAX_BROADCAST_UNITS)
     doses = dose_values(rx, legacy).select(
-        "row_id", "subject_id", "hadm_id", "drug", "dose",
+        "row_id", "subject_id", "hadm_id", "drug", "dose", *extra,
         unit_key("form_unit_disp").alias("unit"))
     if not keep_missing:
         doses = doses.where(F.col("dose").isNotNull())
@@ -66,7 +68,7 @@ def normalize_doses(rx: DataFrame, legacy: bool = False, keep_missing: bool = Fa
     if legacy:
         quotient = F.round(quotient, 6)
     value = F.when(F.col("unit").isNotNull() & (F.col("max_dose") > 0), quotient).otherwise(F.col("dose"))
-    return joined.select("row_id", "subject_id", "hadm_id", "drug", value.alias("featurevalue"))
+    return joined.select("row_id", "subject_id", "hadm_id", "drug", value.alias("featurevalue"), *extra)
 
 
 def lab_unit_max(labs: DataFrame) -> DataFrame:
@@ -79,23 +81,23 @@ def lab_unit_max(labs: DataFrame) -> DataFrame:
                 .agg(F.max("valuenum").alias("max_value")))
 
 
-def normalize_labs(labs: DataFrame) -> DataFrame:
+def normalize_labs(labs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Scale each lab value by its unit's maximum.
 
     ``featurevalue`` is NULL when the value or unit is missing or the unit's
     maximum is not positive; unlike doses, nothing stays unscaled. Returns
     ``row_id, subject_id, hadm_id, itemid, valuenum, featurevalue`` with
-    ``hadm_id`` as stored text.
+    ``hadm_id`` as stored text, and the ``extra`` columns of the results.
     """
     maxima, _ = checked_broadcast(lab_unit_max(labs), MAX_BROADCAST_UNITS)
-    rows = labs.select("row_id", "subject_id", "hadm_id", "itemid", "valuenum",
+    rows = labs.select("row_id", "subject_id", "hadm_id", "itemid", "valuenum", *extra,
                        unit_key("valueuom").alias("unit"))
     joined = rows.join(maxima, "unit", "left")
     value = F.when(
         F.col("valuenum").isNotNull() & F.col("unit").isNotNull() & (F.col("max_value") > 0),
         F.try_divide(F.col("valuenum"), F.col("max_value")))
     return joined.select("row_id", "subject_id", "hadm_id", "itemid", "valuenum",
-                         value.alias("featurevalue"))
+                         value.alias("featurevalue"), *extra)
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:

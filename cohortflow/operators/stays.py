@@ -10,8 +10,8 @@ multiplied:
     count(subject, code) = sum over stays h of
         stay_weight(h) * sepsis_rows(h) * procedures(h, subject, code)
 
-Only one row per stay (or per stay, subject and code) is ever shuffled, so a
-stay with a huge number of rows, or a patient with many stays, stays cheap.
+Procedure rows meet one row per stay and are summed afterwards, so a patient
+with many stays, or a stay with many diagnoses, never multiplies them.
 """
 
 from __future__ import annotations
@@ -59,11 +59,8 @@ def _procedure_weights(cohort, windowed, diagnoses, procedures, codes, fan_out)
     # procedure rows join on the stay alone.
     per_stay = (sepsis_stay_weights(cohort, windowed, diagnoses, codes, fan_out)
                 .groupBy("hadm_id").agg(F.sum("weight").alias("weight")))
-    procs = (procedures.where(F.col("hadm_id").isNotNull())
-                       .groupBy("hadm_id", "subject_id", "icd9_code")
-                       .agg(F.count(F.lit(1)).alias("_rows")))
-    return procs.join(per_stay, "hadm_id").select(
-        "hadm_id", "subject_id", "icd9_code", (F.col("_rows") * F.col("weight")).alias("_n"))
+    procs = procedures.where(F.col("hadm_id").isNotNull()).select("hadm_id", "subject_id", "icd9_code")
+    return procs.join(per_stay, "hadm_id").withColumnRenamed("weight", "_n")
 
 
 def cohort_procedure_counts(cohort: DataFrame, windowed: DataFrame, diagnoses: DataFrame,

@@ -52,6 +52,7 @@ EXTRACTS = {
         ("row_id", L), ("subject_id", L), ("itemid", L), ("featurevalue", D))),
 }
 
+COUNT_SCHEMA = _schema(("source", S), ("name", S), ("row_count", L))
 METRIC_SCHEMA = _schema(("model", S), ("metric", S), ("value", D))
 
 
@@ -59,9 +60,10 @@ def extract_path(folder: str, extract: str) -> str:
     return os.path.join(folder, EXTRACTS[extract][0])
 
 
-def _written_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("multiLine", True).csv(path) \
-        .agg(F.count(F.lit(1)).alias("row_count"))
+def _written_rows(spark: SparkSession, folder: str, extract: str) -> DataFrame:
+    lines = files.has_text(EXTRACTS[extract][1])
+    rows = spark.read.options(**files.CSV_FORMAT, multiLine=lines).csv(extract_path(folder, extract))
+    return rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("extract").alias("source"), F.lit(extract).alias("name"), "row_count")
 
 
 def export_clinical_extracts(c: Clinical, folder: str) -> DataFrame:
@@ -83,18 +85,14 @@ def export_clinical_extracts(c: Clinical, folder: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
         list(pool.map(lambda item: files.csv_sink(item[1], extract_path(folder, item[0])),
                       frames.items()))
-    written = [_written_rows(spark, extract_path(folder, name))
-               .select(F.lit(name).alias("extract"), "row_count") for name in frames]
-    result = written[0]
-    for df in written[1:]:
-        result = result.unionByName(df)
     sources = pr.table_row_counts({n: c.tables.get(n) for n in SOURCE_TABLES})
-    profile = sources.select(F.lit("table").alias("source"), F.col("table_name").alias("name"),
-                             "row_count").unionByName(
-        result.select(F.lit("extract").alias("source"), F.col("extract").alias("name"),
-                      "row_count"))
-    files.csv_sink(profile.coalesce(1), os.path.join(folder, "ROW_COUNTS.csv"))
-    return result
+    profile = sources.select(F.lit("table").alias("source"), F.col("table_name").alias("name"), "row_count")
+    for name in frames:
+        profile = profile.unionByName(_written_rows(spark, folder, name))
+    counts_path = os.path.join(folder, "ROW_COUNTS.csv")
+    files.csv_sink(profile.coalesce(1), counts_path)
+    counts = files.csv_source(spark, counts_path, COUNT_SCHEMA)
+    return counts.where("source = 'extract'").select(F.col("name").alias("extract"), "row_count")
 
 
 def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -104,41 +102,31 @@ def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """
     def read(item):
         name, (file_name, schema) = item
-        # Only the drug names can hold line breaks; the other files may be split.
+        # Only text can hold line breaks; files without it may be split.
         return name, files.csv_source(spark, os.path.join(folder, file_name), schema,
-                                      name=os.path.splitext(file_name)[0], multi_line=name == "prescriptions")
+                                      name=os.path.splitext(file_name)[0], multi_line=files.has_text(schema))
 
     # Each header check is a small job of its own; run the four together.
     with ThreadPoolExecutor(max_workers=len(EXTRACTS)) as pool:
         return dict(pool.map(read, EXTRACTS.items()))
 
 
-def build_feature_matrix(extracts: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Labelled standardized vectors from the four extracts.
-
-    Returns ``(examples, vocabulary)`` where examples are ``subject_id,
-    label, features`` with ``features`` an ``array<double>`` in feature id
-    order, standardized over all patient vectors.
-    """
+def build_feature_matrix(extracts: dict[str, DataFrame]) -> DataFrame:
+    """One stored sparse vector per patient of the four extracts: ``subject_id, features``."""
     tuples = fe.feature_tuples(extracts["labs"], extracts["prescriptions"],
                                extracts["procedures"], extracts["patients"])
     merged = stored(fe.merge_features(tuples))
-    vocabulary = fe.feature_vocabulary(merged)
-    vectors = stored(fe.feature_vectors(merged, vocabulary))
-    examples = mo.labelled_examples(fe.standardized_features(vectors), extracts["patients"])
-    return examples, vocabulary
+    return fe.with_ml_vectors(fe.feature_vectors(merged, fe.feature_vocabulary(merged)))
 
 
-def feature_matrix_job(spark: SparkSession, extracts_folder: str, libsvm_path: str) -> DataFrame:
-    """Read the extracts, build labelled vectors, save them as LIBSVM.
+def save_examples(vectors: DataFrame, patients: DataFrame, libsvm_path: str) -> DataFrame:
+    """Standardize the vectors over all patients, label them and save them as LIBSVM.
 
-    Returns the labelled examples as written (read back from a stored copy
-    next to the LIBSVM folder, with their patient ids).
+    Returns the saved examples ``subject_id, label, features``.
     """
-    examples, _ = build_feature_matrix(read_extracts(spark, extracts_folder))
-    stored = files.snapshot_table(examples, libsvm_path.rstrip("/") + "_examples")
-    files.libsvm_sink(stored, libsvm_path)
-    return stored
+    examples = mo.labelled_examples(fe.standardized_values(vectors), patients)
+    files.libsvm_sink(examples, libsvm_path)
+    return examples
 
 
 def run_mortality_models(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -154,7 +142,10 @@ def run_mortality_models(spark: SparkSession, data_dir: str, output_dir: str) ->
     c = Clinical(spark, data_dir)
     extracts_dir = os.path.join(output_dir, "extracts")
     export_clinical_extracts(c, extracts_dir)
-    examples = feature_matrix_job(spark, extracts_dir, os.path.join(output_dir, "features_libsvm"))
+    extracts = read_extracts(spark, extracts_dir)
+    vectors = build_feature_matrix(extracts)
+    save_examples(vectors, extracts["patients"], os.path.join(output_dir, "features_libsvm"))
+    examples = mo.with_labels(vectors, extracts["patients"])
 
     split = mo.train_test_split(examples, 0.6, mo.SEED)
     train = split.where(F.col("split") == "train")
@@ -197,7 +188,8 @@ def feature_matrix_build(spark: SparkSession, data_dir: str,
     folder = folder or scratch_dir(spark, "feature_matrix")
     extracts_dir = os.path.join(folder, "extracts")
     export_clinical_extracts(Clinical(spark, data_dir), extracts_dir)
-    return feature_matrix_job(spark, extracts_dir, os.path.join(folder, "features_libsvm"))
+    extracts = read_extracts(spark, extracts_dir)
+    return save_examples(build_feature_matrix(extracts), extracts["patients"], os.path.join(folder, "features_libsvm"))
 
 
 def mortality_model_run(spark: SparkSession, data_dir: str,

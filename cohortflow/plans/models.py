@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.operators import evaluation as ev
+from cohortflow.operators import features as fe
 from cohortflow.operators import models as mo
 from cohortflow.plans import sql_common as sq
 from cohortflow.plans.context import Clinical
-from cohortflow.plans.features import labelled_vectors
 from cohortflow.session import scratch_dir
 from cohortflow.sources import files
 
@@ -26,10 +26,14 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def stored_examples(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Labelled examples written once and read back for training."""
-    path = path or scratch_dir(spark, "labelled_examples")
-    return files.snapshot_table(labelled_vectors(Clinical(spark, data_dir)), path)
+def stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled sparse vectors written once and read back for training.
+
+    They are not standardized; the estimators that need it scale by their
+    training rows.
+    """
+    c = Clinical(spark, data_dir)
+    return fe.with_ml_vectors(mo.with_labels(c.vectors, c.patient_extract))
 
 
 def _split(examples: DataFrame, train: float, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -44,6 +48,12 @@ def logistic_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.score_probability(mo.fit_logistic(train), test)
 
 
+def regularized_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression with a validated elastic-net penalty, scored on the held-out 40%."""
+    train, test = _split(stored_examples(spark, data_dir), 0.6, mo.SEED)
+    return mo.score_or_constant(mo.fit_penalized_logistic(train), train, test)
+
+
 def forest_regressor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression forest on the 0/1 label, scored on its own 30% holdout."""
     train, test = _split(stored_examples(spark, data_dir), 0.7, mo.SEED)

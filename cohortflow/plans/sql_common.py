@@ -104,19 +104,21 @@ FRAGMENTS: dict[str, str] = {
                lower(rtrim(form_unit_disp)) AS unit FROM prescriptions""",
     "rxmax": """
         SELECT unit, max(dose) AS max_dose FROM rxdose WHERE dose IS NOT NULL GROUP BY unit""",
-    "nrx": """
-        SELECT r.row_id, r.subject_id, r.hadm_id, r.drug,
+    "timedrx": """
+        SELECT r.row_id, r.subject_id, r.hadm_id, r.drug, r.startdate,
                CASE WHEN r.unit IS NOT NULL AND m.max_dose > 0 THEN r.dose / m.max_dose
                     ELSE r.dose END AS featurevalue
         FROM rxdose r LEFT JOIN rxmax m ON m.unit = r.unit WHERE r.dose IS NOT NULL""",
+    "nrx": "SELECT row_id, subject_id, hadm_id, drug, featurevalue FROM timedrx",
     "labmax": """
         SELECT lower(rtrim(valueuom)) AS unit, max(valuenum) AS max_value FROM labevents
         WHERE valuenum IS NOT NULL GROUP BY 1""",
-    "nlabs": """
-        SELECT l.row_id, l.subject_id, l.hadm_id, l.itemid, l.valuenum,
+    "timedlabs": """
+        SELECT l.row_id, l.subject_id, l.hadm_id, l.itemid, l.valuenum, l.charttime,
                CASE WHEN l.valuenum IS NOT NULL AND l.valueuom IS NOT NULL AND m.max_value > 0
                     THEN l.valuenum / m.max_value END AS featurevalue
         FROM labevents l LEFT JOIN labmax m ON m.unit = lower(rtrim(l.valueuom))""",
+    "nlabs": "SELECT row_id, subject_id, hadm_id, itemid, valuenum, featurevalue FROM timedlabs",
     "labx": """
         SELECT row_id, subject_id, itemid, featurevalue FROM nlabs WHERE featurevalue IS NOT NULL""",
     "demo": """
@@ -175,8 +177,10 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "pextract": ("cohort",),
     "proccounts": ("cohort", "win", "sepsisdx"),
     "rxmax": ("rxdose",),
-    "nrx": ("rxdose", "rxmax"),
-    "nlabs": ("labmax",),
+    "timedrx": ("rxdose", "rxmax"),
+    "nrx": ("timedrx",),
+    "timedlabs": ("labmax",),
+    "nlabs": ("timedlabs",),
     "labx": ("nlabs",),
     "demo": ("pextract",),
     "merged": ("labx", "nrx", "proccounts", "demo"),

@@ -103,14 +103,18 @@ def csv_source(
     return df
 
 
+def has_text(schema: T.StructType) -> bool:
+    """Whether a column is text, which may hold line breaks."""
+    return any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+
+
 def written_extract(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` with :func:`csv_sink` and return the rows as the files hold them.
 
     Files without a text column have no line breaks inside fields, so Spark
     may split them.
     """
-    has_text = any(isinstance(f.dataType, T.StringType) for f in df.schema.fields)
-    return csv_source(df.sparkSession, csv_sink(df, path), df.schema, multi_line=has_text)
+    return csv_source(df.sparkSession, csv_sink(df, path), df.schema, multi_line=has_text(df.schema))
 
 
 def libsvm_sink(examples: DataFrame, path: str, label_col: str = "label",

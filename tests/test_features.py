@@ -81,10 +81,10 @@ def test_vocabulary_numbering_across_many_ranges(spark):
 
 
 def test_sparse_ml_vector_layout(spark):
-    df = spark.createDataFrame([(4, [0, 3], [1.5, -2.0]), (2, [], [])],
-                               "size int, indices array<int>, values array<double>")
-    got = [r.v for r in df.select(fe.to_ml_vector("size", "indices", "values").alias("v")).collect()]
-    assert got == [SparseVector(4, [0, 3], [1.5, -2.0]), SparseVector(2, [], [])]
+    df = spark.createDataFrame([(1, 4, [0, 3], [1.5, -2.0]), (2, 2, [], [])],
+                               "subject_id long, size int, indices array<int>, values array<double>")
+    got = {r.subject_id: r.features for r in fe.with_ml_vectors(df).collect()}
+    assert got == {1: SparseVector(4, [0, 3], [1.5, -2.0]), 2: SparseVector(2, [], [])}
 
 
 def test_standardize_matches_sample_deviation(spark):

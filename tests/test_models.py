@@ -8,11 +8,12 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from compare import duck
 from cohortflow.operators import models as mo
-from cohortflow.plans import cohort, features, jobs, measurements, models
+from cohortflow.plans import cohort, features, history, jobs, measurements, models
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,7 @@ def test_logistic_scores(spark, medium_dir, split):
 def test_logistic_score_is_sigmoid_of_margin(spark, medium_dir):
     ex = models.stored_examples(spark, medium_dir)
     model = mo.fit_logistic(ex)
-    out = model.transform(mo.with_ml_features(ex)).select(
+    out = model.transform(ex).select(
         "rawPrediction", "probability").collect()
     for r in out[:50]:
         margin = r.rawPrediction[1]
@@ -142,7 +143,8 @@ def planted_examples(spark, n=1200, width=6, seed=3):
         x = [rng.gauss(0, 1) for _ in range(width)]
         p = 1 / (1 + math.exp(-3 * x[0]))
         rows.append((i, 1.0 if rng.random() < p else 0.0, x))
-    return spark.createDataFrame(rows, "subject_id long, label double, features array<double>")
+    return spark.createDataFrame(rows, "subject_id long, label double, x array<double>") \
+        .select("subject_id", "label", array_to_vector("x").alias("features"))
 
 
 def held_out_auc(spark, scored, column):
@@ -157,9 +159,30 @@ def test_models_learn_a_planted_signal(spark):
     test = split.where(F.col("split") == "test")
     lr = mo.score_probability(mo.fit_logistic(train), test)
     assert held_out_auc(spark, lr, "score") > 0.8
+    penalized = mo.score_or_constant(mo.fit_penalized_logistic(train), train, test)
+    assert held_out_auc(spark, penalized, "score") > 0.8
     rf = mo.score_classifier(mo.fit_forest_classifier(train), test)
     assert held_out_auc(spark, rf, "score") > 0.75
     svm = mo.score_margin(mo.fit_linear_svm(train), test)
     assert held_out_auc(spark, svm, "margin") > 0.8
     reg = mo.score_regression(mo.fit_forest_regressor(train), test)
     assert held_out_auc(spark, reg, "prediction") > 0.75
+
+
+def test_training_rows_with_one_label_or_none(spark):
+    rows = planted_examples(spark, n=40)
+    for train, want in ((rows.where("label = 1"), 1.0), (rows.limit(0), None)):
+        model = mo.fit_penalized_logistic(train)
+        assert model is None
+        got = mo.score_or_constant(model, train, rows).collect()
+        assert len(got) == 40 and {(r.score, r.prediction) for r in got} == {(want, want)}
+
+
+def test_penalized_scores_and_sepsis_run(spark, medium_dir, workdir, split):
+    rows = models.regularized_logistic_scores(spark, medium_dir).collect()
+    assert {(r.subject_id, r.label) for r in rows} == {k for k, v in split.items() if v == "test"}
+    scored = history.sepsis_mortality_run(spark, medium_dir, workdir).collect()
+    matrix = spark.read.parquet(f"{workdir}/vectors").collect()
+    assert {(r.row_id, r.subject_id, r.label) for r in scored} == {(r.row_id, r.subject_id, r.label) for r in matrix}
+    assert all(0 <= r.score <= 1 and r.prediction == float(r.score > 0.5) for r in [*rows, *scored])
+    assert len(spark.read.option("header", True).csv(f"{workdir}/metrics").collect()) == 4

@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from cohortflow.plans import cohort, features, jobs, measurements, models, stays
+from cohortflow.plans import cohort, features, history, jobs, measurements, models, stays
 from cohortflow.streaming import jobs as streaming
 
 JOBS = [
@@ -79,6 +79,11 @@ JOBS = [
     (models.rule_metrics_report, models.RULE_METRICS_REPORT_SQL),
     (jobs.clinical_extracts_export, jobs.CLINICAL_EXTRACTS_EXPORT_SQL),
     (jobs.feature_matrix_build, jobs.FEATURE_MATRIX_BUILD_SQL),
+    (history.cohort_attrition, history.COHORT_ATTRITION_SQL),
+    (history.raw_record_quarantine, history.RAW_RECORD_QUARANTINE_SQL),
+    (history.windowed_event_features, history.WINDOWED_EVENT_FEATURES_SQL),
+    (history.chart_event_features, history.CHART_EVENT_FEATURES_SQL),
+    (history.sepsis_feature_matrix, history.SEPSIS_FEATURE_MATRIX_SQL),
     (streaming.streaming_index_dates, streaming.STREAMING_INDEX_DATES_SQL),
     (streaming.streaming_lab_event_counts, streaming.STREAMING_LAB_EVENT_COUNTS_SQL),
 ]
