@@ -19,13 +19,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators.cohort import index_date_column
+from cohortflow.operators.cohort import index_date_column, last_chart_times
 from cohortflow.plans import sql_common as sq
 from cohortflow.session import scratch_dir
 from cohortflow.sources.tables import SCHEMAS, Tables, table_path
 from cohortflow.streaming import keyed_table
 
-SEED_BATCH = -1
+EMPTY_BATCH = -1
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -73,38 +73,36 @@ def _run(query, available_now: bool):
     return query
 
 
+def chart_time_table(output_path: str) -> str:
+    """Where the index dates keep each patient's latest chart time (key ``subject_id``), for compaction."""
+    return os.path.join(output_path, "last_chart_times")
+
+
 def start_index_dates(spark: SparkSession, patients: DataFrame, chartevents_path: str,
                       output_path: str, checkpoint_path: str,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True):
     """Keep every patient's index date current while chart events stream in.
 
-    ``patients`` is a static table. Before the stream starts, every patient
-    row is written with the index date it has without chart events (dead:
-    death date minus 30 days; others NULL). Each micro-batch then upserts,
-    by ``row_id``, the patient rows whose subject gained a later chart time.
-    With ``available_now`` the call returns once all present files are
-    processed; otherwise the running query is returned.
+    ``patients`` is a static table; each start stores it anew, so new, changed
+    and removed patients take effect at once. The stream keeps the latest
+    chart time of every subject, and reading puts the two together. With
+    ``available_now`` the call returns once all present files are processed;
+    otherwise the running query is returned.
     """
-    pts = patients.select("row_id", "subject_id", "expire_flag", "dod")
-
-    def index_rows(latest: DataFrame) -> DataFrame:
-        return pts.join(latest, "subject_id").select(
-            "row_id", "subject_id", "expire_flag",
-            index_date_column("expire_flag", "last_charttime", "dod").alias("index_date"))
-
-    seed = pts.withColumn("_no_chart", F.lit(None).cast("timestamp_ntz")).select(
-        "row_id", "subject_id", "expire_flag",
-        index_date_column("expire_flag", "_no_chart", "dod").alias("index_date"))
-    keyed_table.upsert(seed, output_path, SEED_BATCH)
+    keyed_table.replace_all(patients.select("row_id", "subject_id", "expire_flag", "dod"),
+                            os.path.join(output_path, "patients"))
+    charts = chart_time_table(output_path)
+    # Gives the table its columns before the first events arrive.
+    none = spark.createDataFrame([], "subject_id long, last_charttime timestamp_ntz")
+    keyed_table.upsert(none, charts, EMPTY_BATCH)
 
     prefer_rocksdb_state(spark)
     events = read_event_stream(spark, chartevents_path, "chartevents", max_files_per_trigger)
-    latest = (events.where(F.col("subject_id").isNotNull() & F.col("charttime").isNotNull())
-                    .groupBy("subject_id").agg(F.max("charttime").alias("last_charttime")))
+    latest = last_chart_times(events)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(index_rows(batch), output_path, batch_id)
+        keyed_table.upsert(batch, charts, batch_id)
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(apply)
                     .option("checkpointLocation", checkpoint_path))
@@ -114,8 +112,11 @@ def start_index_dates(spark: SparkSession, patients: DataFrame, chartevents_path
 
 def read_index_dates(spark: SparkSession, output_path: str) -> DataFrame:
     """Current index dates: ``row_id, subject_id, expire_flag, index_date``."""
-    return keyed_table.read_latest(spark, output_path, ["row_id"]).select(
-        "row_id", "subject_id", "expire_flag", "index_date")
+    patients = keyed_table.read_newest(spark, os.path.join(output_path, "patients"))
+    charts = keyed_table.read_latest(spark, chart_time_table(output_path), ["subject_id"])
+    return patients.join(charts, "subject_id", "left").select(
+        "row_id", "subject_id", "expire_flag",
+        index_date_column("expire_flag", "last_charttime", "dod").alias("index_date"))
 
 
 def start_lab_event_counts(spark: SparkSession, labevents_path: str, output_path: str,

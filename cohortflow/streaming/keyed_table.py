@@ -53,6 +53,21 @@ def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return out
 
 
+def replace_all(rows: DataFrame, path: str) -> None:
+    """Store a whole table as a new version, which ``read_newest`` then reads alone."""
+    version = 1 + max(_ids(rows.sparkSession, path, BATCH_COL), default=-1)
+    rows.write.parquet(batch_path(path, version))
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version that was written to its end."""
+    def complete(version: int) -> bool:
+        marker, fs = _hadoop_fs(spark, os.path.join(batch_path(path, version), "_SUCCESS"))
+        return fs.exists(marker)
+
+    return spark.read.parquet(batch_path(path, max(filter(complete, _ids(spark, path, BATCH_COL)))))
+
+
 def latest_compaction(spark: SparkSession, path: str) -> int | None:
     """Batch id covered by the newest compacted snapshot, if there is one."""
     ids = _ids(spark, os.path.join(path, COMPACTED), "upto")

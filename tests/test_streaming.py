@@ -59,6 +59,22 @@ def test_index_dates_resume_without_loss(spark, workdir):
     assert got[3] == T0 + dt.timedelta(hours=70)
 
 
+def test_restart_after_compaction_takes_newer_patients(spark, workdir):
+    cols = ["row_id", "subject_id", "expire_flag", "dod"]
+    charts = raw(spark, "chartevents", [(1, 10, T0), (2, 20, T0 + dt.timedelta(days=1)), (3, 30, T0)],
+                 ["row_id", "subject_id", "charttime"])
+    landing = os.path.join(workdir, "landing")
+    out, ckpt = os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
+    land(charts, landing, "a")
+    first = raw(spark, "patients", [(1, 10, 0, None), (2, 20, 0, None)], cols)
+    sj.start_index_dates(spark, first, arrivals(landing), out, ckpt)
+    assert keyed_table.compact(spark, sj.chart_time_table(out), ["subject_id"]) is not None
+    # Patient 20 has died since, and 30 and 40 are new.
+    later = raw(spark, "patients", [(1, 10, 0, None), (2, 20, 1, "2100-06-01"), (3, 30, 0, None), (4, 40, 0, None)], cols)
+    sj.start_index_dates(spark, later, arrivals(landing), out, ckpt)
+    assert sorted(sj.read_index_dates(spark, out).collect()) == sorted(co.index_date(later, charts).collect())
+
+
 def test_lab_counts_resume_and_replay(spark, workdir):
     cols = ["row_id", "subject_id", "itemid", "charttime", "valuenum"]
     labs = [(1, 1, 5, T0, 2.0), (2, 1, 5, T0, None), (3, 1, 6, T0, None), (4, None, 5, T0, 1.0),
