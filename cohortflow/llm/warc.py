@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.storage import saved
@@ -66,6 +66,11 @@ def decode_record(member: bytes) -> tuple:
     return "response", None, hashlib.sha256(payload).hexdigest(), len(payload), payload
 
 
+def _exact(number: str) -> Column:
+    """A nullable integer as text: pandas would round large ones next to a null."""
+    return F.col(number).cast("string").alias(number)
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write every row of ``pages`` as a WARC record and return the stored index.
 
@@ -87,7 +92,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             rows = []
             for page_id, url, payload, digest, first in batch.itertuples(index=False):
-                page_id, first = (None if pd.isna(x) else int(x) for x in (page_id, first))
+                page_id, first = (None if x is None else int(x) for x in (page_id, first))
                 refers_to = first if page_id is not None and first != page_id else None
                 member = encode_record(page_id, url, payload, digest, refers_to)
                 if out is None:
@@ -103,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
 
     marked = own.withColumn("digest", digest).join(saved(shared, "warc-shared"), "digest", "left")
-    return saved(marked.select("page_id", "url", "payload", "digest", "first").mapInPandas(write, INDEX), "warc-index")
+    return saved(marked.select(_exact("page_id"), "url", "payload", "digest", _exact("first")).mapInPandas(write, INDEX), "warc-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -121,11 +126,11 @@ def read_records(index: DataFrame) -> DataFrame:
                 rows = []
                 for page_id, url, at, length in run[["page_id", "url", "offset", "length"]].itertuples(index=False):
                     kind, refers_to, digest, size, payload = decode_record(data[at - begin:at - begin + length])
-                    rows.append((None if pd.isna(page_id) else int(page_id), url, size, digest, kind, refers_to, payload))
+                    rows.append((None if page_id is None else int(page_id), url, size, digest, kind, refers_to, payload))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")], dtype=object)
 
     piece = F.floor(F.col("offset") / PIECE_BYTES).alias("piece")
-    return index.select("page_id", "url", "path", piece, "offset", "length") \
+    return index.select(_exact("page_id"), "url", "path", piece, "offset", "length") \
         .repartition("path", "piece").sortWithinPartitions("path", "offset").mapInPandas(read, RECORD)
 
 

@@ -167,7 +167,8 @@ def test_components_of_a_chain_and_a_star(spark):
 
 def test_archives_give_back_every_page(spark, workdir):
     same = "<p>" + "x" * 200
-    pages = [(5, "http://a/ b", same), (3, None, same), (4, "u", None), (6, "u", ""), (9, "é", "é\r\n\r\n"), (None, "u", same)]
+    pages = [(5, "http://a/ b", same), (3, None, same), (4, "u", None), (6, "u", ""), (9, "é", "é\r\n\r\n"),
+             ((1 << 60) + 1, "u", "large"), (None, "u", same)]
     index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), workdir)
     got = {r.page_id: r for r in warc.read_records(index).collect()}
     assert got[5].record_type == "revisit" and got[5].refers_to == 3 and got[5].payload_bytes == 203
