@@ -5,7 +5,7 @@ re-run) on its own:
 
 1. ``export_clinical_extracts``: raw tables to four CSV extracts (patients,
    prescriptions, procedures, labs) plus a row-count profile.
-2. ``build_feature_matrix``: the extracts to one standardized, labelled
+2. ``build_feature_matrix``, ``save_examples``: the extracts to one labelled
    vector per cohort patient, saved as LIBSVM.
 
 ``run_mortality_models`` chains both, trains a logistic regression and a
