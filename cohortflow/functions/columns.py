@@ -19,7 +19,7 @@ SEPSIS_CODES = ("78552", "99591", "99592")
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 # Death dates held as text: a date, optionally followed by a time of day.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Integer ids held as text: an optional sign and decimal digits.
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
@@ -47,9 +47,10 @@ def is_plain_number(c: str | Column) -> Column:
 
 
 def plain_number(c: str | Column) -> Column:
-    """The trimmed text read as a double when it is a plain number, else NULL."""
+    """The trimmed text read as a double when it is a plain number that fits one, else NULL."""
     text = strip_whitespace(c)
-    return F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(PLAIN_NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def truncated_number(c: str | Column) -> Column:

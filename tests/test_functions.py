@@ -90,3 +90,9 @@ def test_split_fraction_depends_on_seed_and_key_only(spark):
     assert all(0.0 <= v < 1.0 for v in a.values())
     share = sum(v < 0.6 for v in a.values()) / len(a)
     assert abs(share - 0.6) < 0.03
+
+
+def test_numbers_too_large_and_dates_before_a_line_break_are_missing(spark):
+    df = spark.createDataFrame([("9" * 400, "2100-01-01\n"), ("12.5", "2100-01-01")], "amount string, died string")
+    got = df.select(c.plain_number("amount").alias("n"), c.parse_date_text("died").isNull().alias("none")).collect()
+    assert [tuple(r) for r in got] == [(None, True), (12.5, False)]
