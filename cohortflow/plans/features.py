@@ -135,9 +135,17 @@ def libsvm_export_reload(spark: SparkSession, data_dir: str, path: str | None =
     return files.libsvm_source(spark, path, c.vocabulary.count())
 
 
+#: Characters of a feature name that are written as a backslash and a letter,
+#: so that a tuple stays on one line. Backslashes come first.
+ESCAPES = (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r"))
+
+
 def tuple_lines(merged: DataFrame) -> DataFrame:
-    """``subject_id,feature,value`` text lines; the value reads back exactly."""
-    return merged.select(F.concat_ws(",", F.col("subject_id").cast("string"), "feature",
+    """``subject_id,feature,value`` text lines; names and values read back exactly."""
+    feature = F.col("feature")
+    for char, written in ESCAPES:
+        feature = F.replace(feature, F.lit(char), F.lit(written))
+    return merged.select(F.concat_ws(",", F.col("subject_id").cast("string"), feature,
                                      F.col("value").cast("string")).alias("value"))
 
 
@@ -146,11 +154,14 @@ def read_tuple_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Feature names may contain commas; subject ids and values cannot.
     """
-    pattern = r"^([^,]*),(.*),([^,]*)$"
-    lines = spark.read.text(path)
+    pattern = r"(?s)^([^,]*),(.*),([^,]*)$"
+    lines = spark.read.option("lineSep", "\n").text(path)
+    feature = F.regexp_extract("value", pattern, 2)
+    for char, written in reversed(ESCAPES):
+        feature = F.replace(feature, F.lit(written), F.lit(char))
     return lines.select(
         F.regexp_extract("value", pattern, 1).cast("bigint").alias("subject_id"),
-        F.regexp_extract("value", pattern, 2).alias("feature"),
+        feature.alias("feature"),
         F.regexp_extract("value", pattern, 3).cast("double").alias("value"))
 
 

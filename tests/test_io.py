@@ -88,7 +88,7 @@ def test_libsvm_round_trip_writes_dense_zeros(spark, workdir):
 
 
 def test_text_lines_split_at_first_and_last_comma(spark, workdir):
-    rows = [(1, "rx:a, b", 0.1 + 0.2), (2, "lab:5", 1e-300)] + [
+    rows = [(1, "rx:a, b", 0.1 + 0.2), (2, "lab:5", 1e-300), (1, "rx:two\nlines\r\u2028end\\n", 1.0)] + [
         (i, f"rx:drug {i}, {i % 3}", i / 7) for i in range(3, 40)]
     merged = spark.createDataFrame(rows, "subject_id long, feature string, value double")
     path = os.path.join(workdir, "lines")
