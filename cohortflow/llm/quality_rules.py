@@ -183,6 +183,10 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def kept_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that the rules keep, with all their columns."""
-    rows = measured(documents)
+    """The rows of ``documents`` that the rules keep, with all their columns.
+
+    Rows are stored with their measures, so that fitting the cutoffs and
+    applying them do not measure every text twice.
+    """
+    rows = saved(measured(documents), "measured-documents")
     return judged(rows, fitted_cutoffs(rows, labels)).where("kept").select("row.*")
