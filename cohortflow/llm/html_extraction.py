@@ -3,8 +3,8 @@
 The standard-library parser streams through a page and yields its blocks
 (lines). Every block gets the ratio of its text to its tags; a Gaussian
 kernel smooths the ratios along the page, and blocks above a threshold form
-the content clusters. The clusters decide which region of the page is the
-article; all of that region's own blocks are then kept, so a short paragraph
+the content clusters. The clusters decide which element of the page holds the
+article; all of that element's own blocks are then kept, so a short paragraph
 inside the article is never lost.
 """
 
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ BLOCKS = frozenset(
     "table tbody td tfoot th thead title tr ul".split())
 # Elements that never hold article text.
 SKIPPED = frozenset(
-    "applet aside audio button canvas datalist dialog fieldset footer form iframe math menu nav "
+    "applet aside audio button canvas datalist dialog fieldset footer iframe math menu nav "
     "noframes noscript object script select style svg template textarea title video".split())
 # Words in class, id or role that mark page layout; an <article> or <main>
 # inside such an element is still the article.
@@ -41,6 +43,10 @@ FOREIGN_WORDS = frozenset(
     "cookie cookies dialog disqus gdpr login modal newsletter notice notices notification pager "
     "pagination paywall popup promo promoted promotion recommended related replies reply respond "
     "search share sharing signup social sponsor sponsored subscribe subscription widget".split())
+# Of these, words for text that can be longer than the article.
+READER_WORDS = frozenset("comment comments disqus recommended related replies reply respond".split())
+# Elements that group paragraphs.
+CONTAINERS = frozenset("article body center div form html main section".split())
 # A start tag closes these open elements, up to the first of the given limits.
 IMPLIED_END = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -48,60 +54,85 @@ IMPLIED_END = {
     "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
     "tr": (("tr",), ("table",)),
 }
-ARTICLE, MAIN = 2, 1
+
+
+class Element(NamedTuple):
+    tag: str
+    parent: int
+    region: int | None  # the outermost <article> or <main> around it, or itself
+    marks: frozenset[tuple[str, bool]]  # words that speak against its text; True: firmly
+    skipped: bool
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    links: int
+    linked: int  # characters inside links
+    element: int
 
 
 class Blocks(HTMLParser):
-    """Collects blocks as ``[text parts, tags, regions around it, skipped]``."""
+    """Collects blocks as ``[text parts, tags, links, linked characters, element]``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int | None]] = []  # name, skip level, region
-        self.regions: list[int] = []  # kind of each region: ARTICLE or MAIN
+        self.elements = [Element("html", -1, None, frozenset(), False)]
+        self.open: list[tuple[str, int]] = []  # name, element
         self.blocks: list[list] = []
+        self.in_link = False
         self._start_block()
 
     def _start_block(self):
-        skip = self.open[-1][1] if self.open else 0
-        inside = tuple(r for _, _, r in self.open if r is not None)
-        self.blocks.append([[], 0, inside, skip > 0])
+        self.blocks.append([[], 0, 0, 0, self.open[-1][1] if self.open else 0])
 
     def handle_starttag(self, tag, attrs):
-        self.blocks[-1][1] += 1
+        block = self.blocks[-1]
+        block[1] += 1
         if tag in VOID:
             if tag in ("br", "hr"):
-                self.blocks[-1][0].append("\n")
+                block[0].append("\n")
             return
         if tag in BLOCKS:
             self._imply_ends(tag)
-        outer = self.open[-1][1] if self.open else 0
-        skip = max(outer, self._skip_level(tag, dict(attrs)))
-        region = None
-        if tag in ("article", "main") or any(k == "role" and v == "main" for k, v in attrs):
-            if skip == 1:  # page layout around the article
-                skip = 0
-            if not skip:
-                region = len(self.regions)
-                self.regions.append(ARTICLE if tag == "article" else MAIN)
-        if tag in BLOCKS or skip != outer or region is not None:
-            self.open.append((tag, skip, region))
+        at = self.open[-1][1] if self.open else 0
+        outer = self.elements[at]
+        attrs = dict(attrs)
+        skipped = outer.skipped or tag not in ("html", "body") and (tag in SKIPPED or "hidden" in attrs)
+        own = self._marks(tag, attrs, outer)
+        marks, region = outer.marks | own if own else outer.marks, outer.region
+        is_region = tag in ("article", "main") or attrs.get("role") == "main"
+        if is_region:
+            marks = frozenset(m for m in marks if m[0] not in LAYOUT_WORDS)  # page layout around the article
+            region = len(self.elements) if region is None else region
+        if tag in BLOCKS or own or is_region or skipped != outer.skipped:
+            self.open.append((tag, len(self.elements)))
+            self.elements.append(Element(tag, at, region, marks, skipped))
             self._start_block()
+        if tag == "a":
+            self.in_link = True
+            self.blocks[-1][2] += 1
 
-    def _skip_level(self, tag, attrs) -> int:
-        """0: text may be the article's; 1: page layout; 2: never the article's."""
+    def _marks(self, tag, attrs, outer) -> set[tuple[str, bool]]:
+        """Words in the element's names that speak against its text.
+
+        They do so firmly if they are a whole name, or stand for readers' or
+        other pages' text.
+        """
         if tag in ("html", "body"):
-            return 0
-        if tag in SKIPPED or "hidden" in attrs:
-            return 2
-        named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")) if attrs else ""
-        words = set(re.split(r"[^a-z0-9]+", named.lower()))
-        if words & FOREIGN_WORDS:
-            return 2
-        if tag == "header" and any(r is not None for _, _, r in self.open):
-            return 0  # the heading of the article itself
-        if tag == "header" or words & LAYOUT_WORDS and tag not in ("article", "main"):
-            return 1
-        return 0
+            return set()
+        found = {("form", False)} if tag == "form" else set()
+        if tag == "header" and outer.region is None:
+            found.add(("header", True))
+        named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower() if attrs else ""
+        if named:
+            words = set(re.split(r"[^a-z0-9]+", named))
+            against = words & FOREIGN_WORDS
+            if tag not in ("article", "main") and not (tag == "header" and outer.region is not None):
+                against |= words & LAYOUT_WORDS
+            whole = named.split()
+            found |= {(w, w in whole or w in READER_WORDS and tag != "article") for w in against}
+        return found
 
     def _imply_ends(self, tag):
         if self.open and self.open[-1][0] == "p":
@@ -116,6 +147,8 @@ class Blocks(HTMLParser):
 
     def handle_endtag(self, tag):
         self.blocks[-1][1] += 1
+        if tag == "a":
+            self.in_link = False
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 del self.open[k:]
@@ -126,6 +159,8 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data):
         self.blocks[-1][0].append(data)
+        if self.in_link:
+            self.blocks[-1][3] += len(data.strip())
 
     def parse_marked_section(self, i, report=1):
         """Pass over ``<![...>``, which browsers read as a comment."""
@@ -140,6 +175,63 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(ratios, kernel / kernel.sum())[reach:-reach]
 
 
+def clusters(lines: list[Line], sigma: float) -> tuple[np.ndarray, float]:
+    """Characters of each line that are in a content cluster, and the least ratio of one."""
+    sizes = np.array([len(x.text) for x in lines])
+    ratios = smoothed(sizes / np.array([max(1, x.tags) for x in lines]), sigma)
+    least = min(ratios.mean(), ratios.std() or ratios.mean())
+    return sizes * (ratios >= least), least
+
+
+def without_marked(lines: list[Line], elements: list[Element]) -> list[Line]:
+    """The lines that no mark speaks against."""
+    return [x for x in lines if not elements[x.element].marks]
+
+
+def totals(lines: list[Line], elements: list[Element], values: list[tuple[int, ...]]) -> np.ndarray:
+    """For each element, the sum of the values of all lines inside it."""
+    found = np.zeros((len(elements), len(values[0])), np.int64)
+    np.add.at(found, [x.element for x in lines], values)
+    sums = found.tolist()
+    for e in range(len(elements) - 1, 0, -1):  # inner elements come after outer ones
+        outer = sums[elements[e].parent]
+        for k, value in enumerate(sums[e]):
+            outer[k] += value
+    return np.array(sums)
+
+
+def inside(chosen: np.ndarray, elements: list[Element]) -> list[bool]:
+    """For each element, whether it or one around it is chosen."""
+    found = chosen.tolist()
+    for e in range(1, len(elements)):
+        found[e] = found[e] or found[elements[e].parent]
+    return found
+
+
+def in_article(lines: list[Line], elements: list[Element], weights: np.ndarray, least: float) -> list[Line]:
+    """The lines of the element that holds the clustered text.
+
+    That is the outermost <article> or <main> with most of it. If most
+    stands outside of these, it is the innermost container around all
+    clustered lines that are dense themselves or a main heading.
+    """
+    regions: Counter = Counter()
+    for x, weight in zip(lines, weights):
+        if elements[x.element].region is not None:
+            regions[elements[x.element].region] += weight
+    if 2 * sum(regions.values()) >= weights.sum() and regions:
+        region = max(regions, key=lambda r: (regions[r], -r))
+        return [x for x in lines if elements[x.element].region == region]
+    core = [bool(weight) and (len(x.text) >= least * max(1, x.tags) or elements[x.element].tag == "h1")
+            for x, weight in zip(lines, weights)]
+    held = totals(lines, elements, [(c, 1) for c in core])
+    at = int(np.flatnonzero(held[:, 0] == sum(core))[-1]) if any(core) else 0
+    while at and (elements[at].tag not in CONTAINERS or held[at, 1] == 1):
+        at = elements[at].parent
+    within = inside(np.arange(len(elements)) == at, elements)
+    return [x for x in lines if within[x.element]]
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of one page, blocks joined by single spaces; empty if none."""
     if not html:
@@ -147,25 +239,15 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser = Blocks()
     parser.feed(html)
     parser.close()
-    lines = [(" ".join("".join(parts).split()), tags, inside)
-             for parts, tags, inside, skipped in parser.blocks if not skipped]
-    lines = [x for x in lines if x[0]]
-    if not lines:
-        return ""
-    ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]), sigma)
-    content = ratios >= min(ratios.mean(), ratios.std() or ratios.mean())
-    if parser.regions:
-        weight = np.zeros((len(parser.regions), 2))
-        for (text, _, inside), chosen in zip(lines, content):
-            for r in inside:
-                weight[r] += (len(text) * chosen, len(text))
-        if weight.any():
-            region = max(range(len(weight)),
-                         key=lambda r: (parser.regions[r] * bool(weight[r, 1]), *weight[r], -r))
-            return " ".join(text for text, _, inside in lines if region in inside)
+    elements = parser.elements
+    lines = [Line(" ".join("".join(parts).split()), *rest) for parts, *rest in parser.blocks
+             if not elements[rest[-1]].skipped]
+    lines = without_marked([x for x in lines if x.text], elements)
+    has_region = any(e.region is not None and not e.marks and not e.skipped for e in elements)
+    if not lines or has_region and all(elements[x.element].region is None for x in lines):
         return ""
-    found = np.flatnonzero(content)
-    return " ".join(text for text, _, _ in lines[found[0]:found[-1] + 1])
+    weights, least = clusters(lines, sigma)
+    return " ".join(x.text for x in in_article(lines, elements, weights, least))
 
 
 @pandas_udf(StringType())

@@ -57,6 +57,21 @@ def test_main_text(html, text):
     assert html_extraction.main_text(html) == text
 
 
+def paragraphs(*sizes):
+    return "".join(f"<p>{str(k) * n}</p>" for k, n in enumerate(sizes))
+
+
+def shown(html):
+    """The first character of each word of the main text."""
+    return "".join(word[0] for word in html_extraction.main_text(html).split())
+
+
+@pytest.mark.parametrize("sizes", [(60, 120, 500, 450, 600, 380, 520, 90, 40), (100, 100, 100, 100, 5000, 100, 100, 100, 100)])
+def test_short_paragraphs_stay_on_pages_without_article(sizes):
+    page = f"<div><a>Home</a></div><div>{paragraphs(*sizes)}</div><div>z</div>"
+    assert shown(page) == "012345678"
+
+
 def test_repeated_window_words(spark, documents, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     got = {r.doc_id: r for r in quality_rules.quality_verdicts(documents, labels).collect()}
