@@ -211,7 +211,8 @@ def inside(chosen: np.ndarray, elements: list[Element]) -> list[bool]:
 def in_article(lines: list[Line], elements: list[Element], weights: np.ndarray, least: float) -> list[Line]:
     """The lines of the element that holds the clustered text.
 
-    That is the outermost <article> or <main> with most of it. If most
+    That is the outermost <article> or <main> with most of it, together with
+    its siblings of that kind, as they are parts of one article. If most
     stands outside of these, it is the innermost container around all
     clustered lines that are dense themselves or a main heading.
     """
@@ -220,8 +221,8 @@ def in_article(lines: list[Line], elements: list[Element], weights: np.ndarray,
         if elements[x.element].region is not None:
             regions[elements[x.element].region] += weight
     if 2 * sum(regions.values()) >= weights.sum() and regions:
-        region = max(regions, key=lambda r: (regions[r], -r))
-        return [x for x in lines if elements[x.element].region == region]
+        parent = elements[max(regions, key=lambda r: (regions[r], -r))].parent
+        return [x for x in lines if (r := elements[x.element].region) is not None and elements[r].parent == parent]
     core = [bool(weight) and (len(x.text) >= least * max(1, x.tags) or elements[x.element].tag == "h1")
             for x, weight in zip(lines, weights)]
     held = totals(lines, elements, [(c, 1) for c in core])

@@ -72,6 +72,19 @@ def test_short_paragraphs_stay_on_pages_without_article(sizes):
     assert shown(page) == "012345678"
 
 
+@pytest.mark.parametrize("page", [
+    "<main><p>000</p>{}<article>3</article></main>",
+    "<main><article><p>000</p></article><article>{}</article><article>3</article></main>",
+    "<article><p>000</p></article><article>{}</article><article>3</article>",
+])
+def test_nested_and_sibling_articles_stay_together(page):
+    assert shown(page.format("<p>" + "1" * 400 + "</p><p>2</p>")) == "0123"
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    assert shown(f"<main><p>{'0' * 200}</p><div class=comments-area>{paragraphs(900, 900)}</div></main>") == "0"
+
+
 def test_repeated_window_words(spark, documents, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     got = {r.doc_id: r for r in quality_rules.quality_verdicts(documents, labels).collect()}
