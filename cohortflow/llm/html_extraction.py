@@ -4,7 +4,8 @@ The standard-library parser streams through a page and yields its blocks
 (lines). Every block gets the ratio of its text to its tags; a Gaussian
 kernel smooths the ratios along the page, and blocks above a threshold form
 the content clusters. The clusters decide which element of the page holds the
-article; all of that element's own blocks are then kept, so a short paragraph
+article, and which class names say nothing because the article itself stands
+under them. All other blocks of that element are kept, so a short paragraph
 inside the article is never lost.
 """
 
@@ -183,9 +184,24 @@ def clusters(lines: list[Line], sigma: float) -> tuple[np.ndarray, float]:
     return sizes * (ratios >= least), least
 
 
-def without_marked(lines: list[Line], elements: list[Element]) -> list[Line]:
-    """The lines that no mark speaks against."""
-    return [x for x in lines if not elements[x.element].marks]
+def without_marked(lines: list[Line], elements: list[Element], sigma: float) -> list[Line]:
+    """The lines that no mark speaks against.
+
+    A mark does not count if most of the clustered text stands under it: then
+    it names a wrapper of the article. A firm one must have nearly all of it,
+    and no <article> or <main> may have text outside the marks.
+    """
+    for firm, share in ((True, 0.9), (False, 0.5)):
+        marks = [{m for m in elements[x.element].marks if m[1] == firm} for x in lines]
+        present = set().union(*marks)
+        if not present:
+            continue
+        if not firm or all(elements[x.element].marks or elements[x.element].region is None for x in lines):
+            weights, _ = clusters(lines, sigma)
+            present = {m for m in present
+                       if sum(w for w, under in zip(weights, marks) if m in under) <= share * weights.sum()}
+        lines = [x for x, under in zip(lines, marks) if not under & present]
+    return lines
 
 
 def totals(lines: list[Line], elements: list[Element], values: list[tuple[int, ...]]) -> np.ndarray:
@@ -243,7 +259,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     elements = parser.elements
     lines = [Line(" ".join("".join(parts).split()), *rest) for parts, *rest in parser.blocks
              if not elements[rest[-1]].skipped]
-    lines = without_marked([x for x in lines if x.text], elements)
+    lines = without_marked([x for x in lines if x.text], elements, sigma)
     has_region = any(e.region is not None and not e.marks and not e.skipped for e in elements)
     if not lines or has_region and all(elements[x.element].region is None for x in lines):
         return ""

@@ -81,6 +81,15 @@ def test_nested_and_sibling_articles_stay_together(page):
     assert shown(page.format("<p>" + "1" * 400 + "</p><p>2</p>")) == "0123"
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='elementor-widget-container'>{}</div>", "<article class='post comments-open'>{}</article>",
+    "<div class='category-search'><article>{}</article></div>", "<form>{}</form>", "<div class=widget>{}</div>",
+])
+def test_names_of_a_wrapper_do_not_drop_the_article(wrapper):
+    page = "<nav>x</nav>" + wrapper.format(paragraphs(300, 20, 400) + "<div class=ad>y</div>") + "<footer>z</footer>"
+    assert shown(page) == "012"
+
+
 def test_comments_longer_than_the_article_are_left_out():
     assert shown(f"<main><p>{'0' * 200}</p><div class=comments-area>{paragraphs(900, 900)}</div></main>") == "0"
 
