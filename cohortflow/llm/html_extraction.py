@@ -4,9 +4,9 @@ The standard-library parser streams through a page and yields its blocks
 (lines). Every block gets the ratio of its text to its tags; a Gaussian
 kernel smooths the ratios along the page, and blocks above a threshold form
 the content clusters. The clusters decide which element of the page holds the
-article, and which class names say nothing because the article itself stands
-under them. All other blocks of that element are kept, so a short paragraph
-inside the article is never lost.
+article, which class names say nothing because the article itself stands under
+them, and which lists inside it are mere links. All other blocks of that
+element are kept, so a short paragraph inside the article is never lost.
 """
 
 from __future__ import annotations
@@ -249,6 +249,15 @@ def in_article(lines: list[Line], elements: list[Element], weights: np.ndarray,
     return [x for x in lines if within[x.element]]
 
 
+def without_link_lists(lines: list[Line], elements: list[Element], least: float) -> list[Line]:
+    """Leaves out elements of three or more links, hardly any other text and a ratio below the clusters'."""
+    if sum(x.links for x in lines) < 3:
+        return lines
+    size, tags, links, linked = totals(lines, elements, [(len(x.text), *x[1:4]) for x in lines]).T
+    listed = inside((links >= 3) & (linked >= 0.8 * size) & (size < least * tags), elements)
+    return [x for x in lines if not listed[x.element]] or lines
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of one page, blocks joined by single spaces; empty if none."""
     if not html:
@@ -264,7 +273,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if not lines or has_region and all(elements[x.element].region is None for x in lines):
         return ""
     weights, least = clusters(lines, sigma)
-    return " ".join(x.text for x in in_article(lines, elements, weights, least))
+    lines = without_link_lists(in_article(lines, elements, weights, least), elements, least)
+    return " ".join(x.text for x in lines)
 
 
 @pandas_udf(StringType())

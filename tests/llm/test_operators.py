@@ -94,6 +94,13 @@ def test_comments_longer_than_the_article_are_left_out():
     assert shown(f"<main><p>{'0' * 200}</p><div class=comments-area>{paragraphs(900, 900)}</div></main>") == "0"
 
 
+@pytest.mark.parametrize("page", ["<article>{}{}{}</article>", "<div>{}{}{}</div>"])
+def test_unnamed_link_lists_inside_the_article_are_left_out(page):
+    links = "<div>" + "".join(f"<div><a href=/{k}>x{k}</a></div>" for k in range(6)) + "</div>"
+    one, two = paragraphs(300, 30), "<p>2 <a href=/s>3</a></p>"
+    assert shown(page.format(one, links, two)) == "0123"
+
+
 def test_repeated_window_words(spark, documents, texts):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     got = {r.doc_id: r for r in quality_rules.quality_verdicts(documents, labels).collect()}
