@@ -113,6 +113,13 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
         .select(F.col("m.print").alias("prints"), F.col("m.first").alias("ids")).mapInArrow(link, "a long, b long")
 
 
+def with_components(distinct: DataFrame, radius: int) -> DataFrame:
+    """Adds ``component_id``, the smallest ``first`` reachable, to rows of ``first, print``."""
+    found = connected_components(fingerprint_links(distinct.where("first is not null"), radius))
+    return distinct.join(found, F.col("first") == F.col("node"), "left") \
+        .withColumn("component_id", F.coalesce("component", "first"))
+
+
 def near_duplicates(documents: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document.
 
@@ -125,17 +132,23 @@ def near_duplicates(documents: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     prints = saved(documents.select("doc_id", fingerprint_of("text").alias("print")), "fingerprints")
     distinct = saved(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    found = connected_components(fingerprint_links(distinct.where("first is not null"), radius))
-    component = distinct.join(found, F.col("first") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "first").alias("component_id"))
+    component = with_components(distinct, radius).select("print", "component_id")
     return prints.join(component, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def first_of_each_group(documents: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``documents`` that are the first of their group, all columns kept.
+    """Exactly one row of ``documents`` for each group of near-duplicates, all columns kept.
 
-    Of rows that repeat the first ``doc_id``, and of rows without one, all stay.
+    It is the one with the smallest ``doc_id``; rows without one come last.
+    Rows are told apart by a number of their own, so a ``doc_id`` may be
+    missing, repeated or shared by different texts.
     """
-    later = near_duplicates(documents, radius).where("doc_id != component_id").select(F.col("doc_id").alias("_later")).distinct()
-    return documents.join(later, documents["doc_id"] == later["_later"], "left_anti")
+    numbered = saved(documents.select("*", fingerprint_of("text").alias("_print"), F.monotonically_increasing_id().alias("_row")),
+                     "numbered-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    distinct = saved(numbered.groupBy(F.col("_print").alias("print")).agg(F.min("_row").alias("first"), F.min(order).alias("best")),
+                     "distinct-fingerprints")
+    kept = saved(with_components(distinct, radius).groupBy("component_id").agg(F.min("best").alias("best")).select("best._row"),
+                 "first-documents")
+    return numbered.join(kept, "_row", "left_semi").drop("_row", "_print")

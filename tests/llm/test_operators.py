@@ -203,6 +203,14 @@ def test_simhash_groups(documents):
     assert simhash.first_of_each_group(documents).columns == documents.columns
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    one, two, three, four = (sentence(rng, 80) for _ in range(4))
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, three), (None, three), (None, four), (5, four)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(kept, key=lambda r: rows.index(tuple(r))) == [(1, one), (2, two), (None, three), (5, four)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     linked = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     got = components.connected_components(spark.createDataFrame(linked, "a long, b long")).collect()
