@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType
 BUCKETS, DIMENSIONS, GRAMS = 1 << 18, 8, (3, 4, 5)
 EPOCHS, RATE, SEED = 5, 0.5, 11
 #: Most labelled documents that the classifier is trained on.
-SAMPLE = 3000
+SAMPLE = 4000
 #: Share of each form token, as a part of all subwords of the text.
 FORM_SHARE = 0.25
 CACHED_WORDS = 500_000
@@ -45,7 +45,7 @@ def form(n_words: int, n_distinct: int) -> list[int]:
 
 
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of a text and their weights, which add up to 1."""
+    """Distinct buckets of a text in ascending order, and their weights, which add up to 1."""
     counts = Counter((text or "").split())
     weights: Counter = Counter()
     for word, times in counts.items():
@@ -56,10 +56,29 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         weights[bucket] += FORM_SHARE * max(1, total)
     buckets = np.fromiter(weights, np.int32, len(weights))
     values = np.fromiter(weights.values(), np.float64, len(weights))
-    return buckets, (values / values.sum()).astype(np.float32)
+    order = np.argsort(buckets)
+    return buckets[order], (values[order] / values.sum()).astype(np.float32)
 
 
-def trained(examples: list[tuple[np.ndarray, np.ndarray]], good: list[int]) -> np.ndarray:
+def packed(text: str | None) -> bytes:
+    """The features of a text in less space, as training holds many at once.
+
+    All first bytes of the numbers stand together, then all second ones and
+    so on, which compresses better.
+    """
+    buckets, weights = features(text)
+    numbers = np.concatenate([buckets, weights.view(np.int32)])
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(example: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets and weights of a packed text."""
+    numbers = np.frombuffer(zlib.decompress(example), np.uint8).reshape(4, -1).T.copy().view(np.int32)
+    buckets, weights = numbers.reshape(2, -1)
+    return buckets, weights.view(np.float32)
+
+
+def trained(examples: list[bytes], good: list[int]) -> np.ndarray:
     """For each bucket, how much it speaks for good quality (a difference of logits)."""
     random = np.random.default_rng(SEED)
     vectors = ((random.random((BUCKETS, DIMENSIONS)) - 0.5) / DIMENSIONS).astype(np.float32)
@@ -67,7 +86,7 @@ def trained(examples: list[tuple[np.ndarray, np.ndarray]], good: list[int]) -> n
     steps, step = EPOCHS * len(examples), 0
     for _ in range(EPOCHS):
         for k in random.permutation(len(examples)):
-            buckets, weights = examples[k]
+            buckets, weights = unpacked(examples[k])
             rate = RATE * (1 - step / steps)
             own = vectors[buckets]
             mean = weights @ own
@@ -117,20 +136,17 @@ def train_classifier(documents: DataFrame, labels: DataFrame, sample: int = SAMP
     """
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, quality in zip(batch["text"], batch["quality"]):
-                buckets, weights = features(text.as_py())
-                yield pa.record_batch([pa.array([buckets]), pa.array([weights]), pa.array([quality.as_py()], pa.int32())],
-                                      ["buckets", "weights", "quality"])
+            examples = pa.array([packed(text.as_py()) for text in batch["text"]], pa.binary())
+            yield pa.record_batch([examples, batch["quality"]], ["example", "quality"])
 
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("quality"))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
     rows = texts.select("doc_id", "text", "quality").mapInArrow(
-        featurize, "buckets array<int>, weights array<float>, quality int").limit(sample).toArrow()
+        featurize, "example binary, quality int").limit(sample).toArrow()
     if not rows.num_rows:
         return None
-    examples = [(b.values.to_numpy(), w.values.to_numpy()) for b, w in zip(rows["buckets"], rows["weights"])]
-    return trained(examples, rows["quality"].to_pylist())
+    return trained(rows["example"].to_pylist(), rows["quality"].to_pylist())
 
 
 def quality_score(text: str, evidence: np.ndarray | None) -> Column:

@@ -136,6 +136,19 @@ def test_classifier_learns_from_labels_and_keeps_all_rows(spark):
     assert all(r.score == 1 for r in quality_classifier.score_quality(docs, labels.limit(0)).collect())
 
 
+def test_training_examples_are_held_in_less_space_without_loss(texts):
+    for text in texts:
+        for kept, whole in zip(quality_classifier.unpacked(quality_classifier.packed(text)), quality_classifier.features(text)):
+            assert kept.dtype == whole.dtype and kept.tolist() == whole.tolist()
+    assert len(quality_classifier.packed(texts[-5])) < sum(a.nbytes for a in quality_classifier.features(texts[-5]))
+
+
+def test_classifier_trains_on_four_thousand_documents(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "trained", lambda examples, good: (len(examples), len(good)))
+    docs = spark.range(4100).selectExpr("id as doc_id", "concat('text ', id) as text", "cast(id % 2 as int) as quality")
+    assert quality_classifier.train_classifier(docs.drop("quality"), docs.drop("text")) == (4000, 4000)
+
+
 def test_packing_fills_sequences_without_gaps(documents, texts, tokenizers):
     from tokenizers import Tokenizer
 
