@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import (bpe, embedding_dedup, html_extraction, packing, quality_classifier, quality_rules, sharding,
-                            simhash, url_filter, warc)
+from cohortflow.llm import (bpe, embedding_dedup, html_extraction, language, packing, phrases, quality_classifier,
+                            quality_rules, sharding, simhash, url_filter, warc)
 
 #: Listed URL prefixes: host, path, verdict.
 URL_RULES = [
@@ -84,3 +84,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard_documents(table(spark, data_dir, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from those that name theirs."""
+    return language.predict_languages(table(spark, data_dir, "documents"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
