@@ -1,11 +1,13 @@
 """Text quality rules whose cutoffs keep false rejections under a proven risk.
 
 A rule rejects documents whose measure exceeds a cutoff. One fold of the
-labelled documents proposes the cutoff that rejects bad documents at a small
-price in good ones. The other fold tests it: by the exact binomial tail, a
-cutoff is used only if rejecting more than ``risk`` of the good documents of
-its stratum would be this unlikely to look as good, and the error probability
-is divided among all proposals (Bonferroni). All steps are DataFrame functions.
+labelled documents proposes, for each measure, the cutoff that rejects bad
+documents at a small price in good ones. The other fold tests the rules of a
+stratum together, as a document goes if any of them rejects it: first the
+cheapest rule, then the two cheapest, and so on. By the exact binomial tail, a
+set of rules is used only if one that rejects more than ``risk`` of the good
+documents would be this unlikely to look as good, and the error probability is
+divided among all sets tested (Bonferroni). All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.storage import saved
+from cohortflow.llm.storage import in_files, places, saved, without
 from cohortflow.operators.ordering import checked_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -135,28 +137,35 @@ def fitted_cutoffs(documents: DataFrame, labels: DataFrame, risk: float = 0.05,
     ``documents`` come from :func:`measured`; ``labels`` has ``doc_id`` and
     ``quality`` (1: good), and the lowest label of a repeated id holds.
     Documents that fail the base rule take no part. With chance ``1 - error``
-    no cutoff in the whole table rejects more than ``risk`` of the good
-    documents of its stratum. Strata with too few labels to prove that get no
-    row.
+    the cutoffs of no stratum, taken together, reject more than ``risk`` of its
+    good documents. Strata with too few labels to prove that get no row.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    proving = (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)) == 1).alias("proving")
+    narrow = documents.where("not base_failed").select(F.col("row.doc_id").alias("doc_id"), "stratum", "measures")
+    labelled = saved(narrow.join(known, "doc_id").select("stratum", "quality", proving, "measures"), "labelled-measures")
+
     tried = F.array(*[F.struct(F.lit(name).alias("measure"), F.lit(cutoff).alias("cutoff"),
                                (F.col(f"measures.{name}") > cutoff).alias("rejected"))
                       for name, cutoffs in CUTOFFS.items() for cutoff in cutoffs])
-    proving = (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)) == 1).alias("proving")
-    narrow = documents.where("not base_failed").select(F.col("row.doc_id").alias("doc_id"), "stratum", "measures")
-    counts = narrow.join(known, "doc_id").select("stratum", "quality", proving, F.inline(tried)) \
-        .groupBy("stratum", "measure", "cutoff").agg(
-            F.count_if(F.expr("rejected and quality = 0 and not proving")).alias("bad"),
-            F.count_if(F.expr("rejected and quality = 1 and not proving")).alias("good"),
-            F.count_if(F.expr("quality = 1 and proving")).alias("n"),
-            F.count_if(F.expr("rejected and quality = 1 and proving")).alias("k"))
+    counts = labelled.where("not proving").select("stratum", "quality", F.inline(tried)).where("rejected") \
+        .groupBy("stratum", "measure", "cutoff").agg(F.count_if(F.col("quality") == 0).alias("bad"), F.count_if(F.col("quality") == 1).alias("good"))
     gain = F.col("bad") - BAD_FOR_GOOD * F.col("good")
     best = F.row_number().over(Window.partitionBy("stratum", "measure").orderBy(gain.desc(), F.desc("cutoff")))
-    proposed = saved(counts.where(gain > 0).withColumn("_best", best).where("_best = 1"), "proposed-cutoffs")
-    share = error / max(1, proposed.count())
-    return proposed.where(binomial_tail(F.col("n"), F.col("k"), risk) <= share).groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy("good", gain.desc(), "measure"))
+    rule = lambda value: F.map_from_entries(F.collect_list(F.struct("measure", value)))
+    proposed = saved(counts.where(gain > 0).withColumn("_best", best).where("_best = 1").withColumn("place", place)
+                     .groupBy("stratum").agg(rule("cutoff").alias("cutoffs"), rule("place").alias("places")), "proposed-cutoffs")
+
+    # For each good document, the place of the first rule that rejects it: the rules up to there can't be used without it.
+    rejected_at = F.array_min(F.array(*[F.when(F.col(f"measures.{name}") > F.col("cutoffs")[name], F.col("places")[name]) for name in CUTOFFS]))
+    sizes = range(1, len(CUTOFFS) + 1)
+    proof = labelled.where("proving and quality = 1").join(proposed, "stratum").select("stratum", rejected_at.alias("at")) \
+        .groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("at") <= k).alias(f"k{k}") for k in sizes])
+    tests = proposed.agg(F.sum(F.size("cutoffs"))).first()[0] or 1
+    proven = F.greatest(F.lit(0), *[F.when(binomial_tail(F.col("n"), F.col(f"k{k}"), risk) <= error / tests, k) for k in sizes])
+    return proposed.join(proof.select("stratum", proven.alias("proven")), "stratum").where("proven > 0").select(
+        "stratum", F.map_filter("cutoffs", lambda measure, _: F.col("places")[measure] <= F.col("proven")).alias("cutoffs"))
 
 
 def judged(documents: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -168,6 +177,12 @@ def judged(documents: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return documents.join(proven, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~over)
 
 
+def measured_narrow(documents: DataFrame, *keys: Column | str) -> DataFrame:
+    """The stored result of :func:`measured`, with only ``doc_id`` and the ``keys`` left in ``row``."""
+    rows = measured(documents.select("doc_id", "text", "lang", *keys))
+    return saved(rows.withColumn("row", F.col("row").dropFields("text", "lang")), "measured-documents")
+
+
 def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Word counts and verdict of every document, in one row each.
 
@@ -176,8 +191,7 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     text has no words and so fails the base rule; repeated rows are judged
     each on their own; without labels only the base rule rejects.
     """
-    rows = saved(measured(documents.select("doc_id", "text", "lang")).withColumn(
-        "row", F.struct(F.col("row.doc_id").alias("doc_id"))), "measured-documents")
+    rows = measured_narrow(documents)
     return judged(rows, fitted_cutoffs(rows, labels)).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
@@ -185,8 +199,9 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def kept_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the rules keep, with all their columns.
 
-    Rows are stored with their measures, so that fitting the cutoffs and
-    applying them do not measure every text twice.
+    Every text is measured once. Only its measures and its place in the stored
+    files go further, not the text.
     """
-    rows = saved(measured(documents), "measured-documents")
-    return judged(rows, fitted_cutoffs(rows, labels)).where("kept").select("row.*")
+    documents = in_files(documents)
+    rows = measured_narrow(documents, *places(documents))
+    return without(documents, judged(rows, fitted_cutoffs(rows, labels)).where("not kept").select("row.file", "row.at"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType
 
 from cohortflow.llm.blocks import meeting_blocks
 from cohortflow.llm.components import connected_components
-from cohortflow.llm.storage import saved
+from cohortflow.llm.storage import in_files, places, saved, without
 
 SHINGLE_WORDS, RADIUS, SEED = 4, 4, 42
 #: Fingerprints of one bucket that are compared in a task at once.
@@ -141,14 +141,17 @@ def first_of_each_group(documents: DataFrame, radius: int = RADIUS) -> DataFrame
     """Exactly one row of ``documents`` for each group of near-duplicates, all columns kept.
 
     It is the one with the smallest ``doc_id``; rows without one come last.
-    Rows are told apart by a number of their own, so a ``doc_id`` may be
-    missing, repeated or shared by different texts.
+    Rows are told apart by their place in the stored files, so a ``doc_id``
+    may be missing, repeated or shared by different texts. Only fingerprints
+    and places are shuffled, never texts.
     """
-    numbered = saved(documents.select("*", fingerprint_of("text").alias("_print"), F.monotonically_increasing_id().alias("_row")),
-                     "numbered-documents")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    distinct = saved(numbered.groupBy(F.col("_print").alias("print")).agg(F.min("_row").alias("first"), F.min(order).alias("best")),
-                     "distinct-fingerprints")
-    kept = saved(with_components(distinct, radius).groupBy("component_id").agg(F.min("best").alias("best")).select("best._row"),
-                 "first-documents")
-    return numbered.join(kept, "_row", "left_semi").drop("_row", "_print")
+    documents = in_files(documents)
+    prints = saved(documents.select("doc_id", fingerprint_of("text").alias("print"), *places(documents)), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "at")
+    distinct = saved(prints.groupBy("print").agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("rows"))
+                     .withColumn("first", F.col("print")), "distinct-fingerprints")
+    members = saved(with_components(distinct, radius).select("print", "component_id", "best", "rows"), "components")
+    groups = members.groupBy("component_id").agg(F.min("best").alias("kept"), F.sum("rows").alias("rows")).where("rows > 1")
+    copies = prints.join(members.select("print", "component_id").join(groups, "component_id"), "print") \
+        .where("file != kept.file or at != kept.at")
+    return without(documents, copies.select("file", "at"))
