@@ -100,8 +100,8 @@ def normalize_labs(labs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
                          value.alias("featurevalue"), *extra)
 
 
-def latest_corrections(corrections: DataFrame) -> DataFrame:
-    """The correction that wins for each drug order (``row_id``, ``featurevalue``).
+def latest_corrections(corrections: DataFrame, with_time: bool = False) -> DataFrame:
+    """The correction that wins for each drug order (``row_id``, ``noted_at`` if asked for, ``featurevalue``).
 
     Only corrections with a value count. The latest ``noted_at`` wins and, on
     a tie, the largest value; repeated identical rows change nothing. The
@@ -111,7 +111,8 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     best = (corrections.where(F.col("featurevalue").isNotNull() & F.col("row_id").isNotNull())
                        .groupBy("row_id")
                        .agg(F.max(F.struct("noted_at", "featurevalue")).alias("_best")))
-    return best.select("row_id", F.col("_best.featurevalue").alias("featurevalue"))
+    return best.select("row_id", "_best.*") if with_time else \
+        best.select("row_id", F.col("_best.featurevalue").alias("featurevalue"))
 
 
 def apply_dose_corrections(doses: DataFrame, corrections: DataFrame) -> DataFrame:

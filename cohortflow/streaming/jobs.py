@@ -23,7 +23,7 @@ from cohortflow.operators.cohort import index_date_column, last_chart_times
 from cohortflow.plans import sql_common as sq
 from cohortflow.session import scratch_dir
 from cohortflow.sources.tables import SCHEMAS, Tables, table_path
-from cohortflow.streaming import keyed_table
+from cohortflow.streaming import feature_table, keyed_table
 
 EMPTY_BATCH = -1
 
@@ -150,6 +150,48 @@ def read_lab_event_counts(spark: SparkSession, output_path: str) -> DataFrame:
         "subject_id", "itemid", "events", "valuenum_sum", "last_charttime")
 
 
+def start_labs_after_orders(spark: SparkSession, prescriptions_path: str, labevents_path: str, output_path: str,
+                            checkpoint_path: str, hours: int = 48, late_days: int = 30,
+                            max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Link each drug order to the patient's lab results of the next ``hours`` while both arrive.
+
+    It does not matter which of the two comes first. Rows up to ``late_days``
+    older than the newest of their stream still find all partners; rows that
+    can find none any more are forgotten. A pair is written once, also after a
+    stop and restart. Both sides meet by patient and day, so the waiting rows
+    of a patient with very many events are spread over tasks.
+    """
+    prefer_rocksdb_state(spark)
+    delay, wait = f"{late_days * 24 + 1} hours", F.make_dt_interval(hours=F.lit(hours))
+    day = lambda time: F.unix_date(F.to_date(time))
+    # Watermarks need times with a zone; these are read as UTC, which has no summer time.
+    moment = lambda time: F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time)))
+    orders = read_event_stream(spark, prescriptions_path, "prescriptions", max_files_per_trigger) \
+        .where("subject_id is not null and startdate is not null") \
+        .select(F.col("row_id").alias("order_row_id"), "subject_id", "drug", "startdate",
+                moment("startdate").alias("ordered"), F.explode(F.sequence(day("startdate"), day(F.col("startdate") + wait))).alias("day")) \
+        .withWatermark("ordered", delay)
+    labs = read_event_stream(spark, labevents_path, "labevents", max_files_per_trigger) \
+        .where("subject_id is not null and charttime is not null") \
+        .select(F.col("row_id").alias("lab_row_id"), F.col("subject_id").alias("lab_subject"), day("charttime").alias("lab_day"),
+                moment("charttime").alias("charted"), "itemid", "charttime", "valuenum", "flag").withWatermark("charted", delay)
+    pairs = orders.join(labs, (F.col("subject_id") == F.col("lab_subject")) & (F.col("day") == F.col("lab_day"))
+                        & (F.col("charted") >= F.col("ordered")) & (F.col("charted") < F.col("ordered") + wait))
+    writer = pairs.select("order_row_id", "lab_row_id", "subject_id", "drug", "startdate", "itemid", "charttime", "valuenum", "flag") \
+        .writeStream.format("parquet").option("path", output_path).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return _run(writer.start(), available_now)
+
+
+def streaming_labs_after_orders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Lab results of the two days after each drug order, linked from both streams once they have caught up."""
+    folder = folder or scratch_dir(spark, "streaming_labs_after_orders")
+    out = os.path.join(folder, "pairs")
+    start_labs_after_orders(spark, table_path(data_dir, "prescriptions"), table_path(data_dir, "labevents"), out,
+                            os.path.join(folder, "checkpoint"))
+    return spark.read.parquet(out)
+
+
 def streaming_index_dates(spark: SparkSession, data_dir: str,
                           folder: str | None = None) -> DataFrame:
     """Index dates maintained from the chart event stream, read once it has caught up."""
@@ -169,8 +211,43 @@ def streaming_lab_event_counts(spark: SparkSession, data_dir: str,
     return read_lab_event_counts(spark, out)
 
 
+def feature_table_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 3) -> DataFrame:
+    """Lab and drug features brought up to date batch by batch, read after the last one.
+
+    The rows of the three tables are dealt into batches by a hash, so
+    corrections come before, with and after their orders.
+    """
+    folder = folder or scratch_dir(spark, "feature_table")
+    t = Tables(spark, data_dir)
+    part = lambda df, key, k: df.where(F.pmod(F.xxhash64(key), F.lit(batches)) == k)
+    feature_table.create(spark, folder)
+    for k in range(batches):
+        feature_table.apply_batch(spark, folder, k, part(t.labevents, "row_id", k), part(t.prescriptions, "row_id", k),
+                                  part(t.dose_corrections, "noted_at", k))
+    return feature_table.read_features(spark, folder)
+
+
 # Reference SQL (DuckDB): what each stream's table holds once all input arrived.
 
+STREAMING_LABS_AFTER_ORDERS_SQL = """
+SELECT p.row_id AS order_row_id, l.row_id AS lab_row_id, p.subject_id, p.drug, p.startdate, l.itemid, l.charttime, l.valuenum, l.flag
+FROM prescriptions p JOIN labevents l ON l.subject_id = p.subject_id
+     AND l.charttime >= p.startdate AND l.charttime < p.startdate + INTERVAL 48 HOUR"""
+
+FEATURE_TABLE_REFRESH_SQL = sq.cte("labx", "rxmax") + """,
+fixes AS (
+    SELECT row_id, featurevalue FROM dose_corrections WHERE featurevalue IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY noted_at DESC, featurevalue DESC) = 1),
+doses AS (
+    SELECT r.subject_id, r.drug,
+           coalesce(f.featurevalue, CASE WHEN m.max_dose > 0 THEN r.dose / m.max_dose ELSE r.dose END) AS featurevalue
+    FROM rxdose r LEFT JOIN rxmax m ON m.unit = r.unit LEFT JOIN fixes f ON f.row_id = r.row_id)
+SELECT subject_id, 'lab:' || CAST(itemid AS VARCHAR) AS feature, sum(featurevalue) AS value
+FROM labx WHERE subject_id IS NOT NULL AND itemid IS NOT NULL GROUP BY subject_id, itemid
+UNION ALL
+SELECT subject_id, 'rx:' || drug, sum(featurevalue) FROM doses
+WHERE drug IS NOT NULL AND featurevalue IS NOT NULL GROUP BY subject_id, drug"""
+
 STREAMING_INDEX_DATES_SQL = sq.cte("idx") + """
 SELECT row_id, subject_id, expire_flag, index_date FROM idx"""
 

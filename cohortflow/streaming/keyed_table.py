@@ -53,6 +53,15 @@ def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return out
 
 
+def batches(spark: SparkSession, path: str) -> set[int]:
+    """Numbers of the batches that were written to their end."""
+    def complete(number: int) -> bool:
+        marker, fs = _hadoop_fs(spark, os.path.join(batch_path(path, number), "_SUCCESS"))
+        return fs.exists(marker)
+
+    return set(filter(complete, _ids(spark, path, BATCH_COL)))
+
+
 def replace_all(rows: DataFrame, path: str) -> None:
     """Store a whole table as a new version, which ``read_newest`` then reads alone."""
     version = 1 + max(_ids(rows.sparkSession, path, BATCH_COL), default=-1)
@@ -61,38 +70,36 @@ def replace_all(rows: DataFrame, path: str) -> None:
 
 def read_newest(spark: SparkSession, path: str) -> DataFrame:
     """The newest version that was written to its end."""
-    def complete(version: int) -> bool:
-        marker, fs = _hadoop_fs(spark, os.path.join(batch_path(path, version), "_SUCCESS"))
-        return fs.exists(marker)
-
-    return spark.read.parquet(batch_path(path, max(filter(complete, _ids(spark, path, BATCH_COL)))))
+    return spark.read.parquet(batch_path(path, max(batches(spark, path))))
 
 
-def latest_compaction(spark: SparkSession, path: str) -> int | None:
-    """Batch id covered by the newest compacted snapshot, if there is one."""
-    ids = _ids(spark, os.path.join(path, COMPACTED), "upto")
+def latest_compaction(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Batch id covered by the newest compacted snapshot (of batches ``before`` one, if given), if there is one."""
+    ids = [n for n in _ids(spark, os.path.join(path, COMPACTED), "upto") if before is None or n < before]
     return max(ids) if ids else None
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame:
+def _versions(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
     """Rows of the snapshot (as version ``upto``) and of every later batch."""
-    base = latest_compaction(spark, path)
-    batches = spark.read.option("basePath", path).parquet(path)
+    base = latest_compaction(spark, path, before)
+    rows = spark.read.option("basePath", path).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col(BATCH_COL) < before)
     if base is None:
-        return batches
+        return rows
     snapshot = spark.read.parquet(os.path.join(path, COMPACTED, f"upto={base}"))
-    snapshot = snapshot.withColumn(BATCH_COL, F.lit(base).cast(batches.schema[BATCH_COL].dataType))
-    return batches.where(F.col(BATCH_COL) > base).unionByName(snapshot)
+    snapshot = snapshot.withColumn(BATCH_COL, F.lit(base).cast(rows.schema[BATCH_COL].dataType))
+    return rows.where(F.col(BATCH_COL) > base).unionByName(snapshot)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current table: per key, the row written by the newest batch.
+def read_latest(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Current table: per key, the row written by the newest batch, or by the newest ``before`` a batch.
 
     The pick is ``max_by`` over the batch number, a grouped aggregate that
     runs partially on the map side, so rewriting one hot key many times does
     not pile its versions into one task.
     """
-    stored = _versions(spark, path)
+    stored = _versions(spark, path, before)
     values = [c for c in stored.columns if c not in keys and c != BATCH_COL]
     latest = stored.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from cohortflow.plans import cohort, features, history, jobs, measurements, models, stays
+from cohortflow.plans import cohort, features, history, jobs, measurements, models, stays, timelines
 from cohortflow.streaming import jobs as streaming
 
 JOBS = [
@@ -85,7 +85,13 @@ JOBS = [
     (history.chart_event_features, history.CHART_EVENT_FEATURES_SQL),
     (history.sepsis_feature_matrix, history.SEPSIS_FEATURE_MATRIX_SQL),
     (streaming.streaming_index_dates, streaming.STREAMING_INDEX_DATES_SQL),
+    (timelines.lab_values_before_orders, timelines.LAB_VALUES_BEFORE_ORDERS_SQL),
+    (timelines.drug_exposure_episodes, timelines.DRUG_EXPOSURE_EPISODES_SQL),
+    (timelines.drugs_given_together, timelines.DRUGS_GIVEN_TOGETHER_SQL),
+    (timelines.survival_curves, timelines.SURVIVAL_CURVES_SQL),
     (streaming.streaming_lab_event_counts, streaming.STREAMING_LAB_EVENT_COUNTS_SQL),
+    (streaming.streaming_labs_after_orders, streaming.STREAMING_LABS_AFTER_ORDERS_SQL),
+    (streaming.feature_table_refresh, streaming.FEATURE_TABLE_REFRESH_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in JOBS]

@@ -11,7 +11,7 @@ import os
 from cohortflow.operators import cohort as co
 from cohortflow.sources.tables import SCHEMAS
 from cohortflow.streaming import jobs as sj
-from cohortflow.streaming import keyed_table
+from cohortflow.streaming import feature_table, keyed_table
 
 T0 = dt.datetime(2100, 1, 1)
 
@@ -122,3 +122,55 @@ def test_compaction_keeps_results_and_later_batches(spark, workdir):
         e, t = want.get((s, i), (0, 0.0))
         want[(s, i)] = (e + 1, t + v)
     assert got == want
+
+
+def test_labs_after_orders_in_any_cut_and_order(spark, workdir):
+    rows = {"prescriptions": [(k, 1 + k % 2, f"d{k}", T0 + dt.timedelta(days=k)) for k in range(12)],
+            "labevents": [(k, 1 + k % 2, 7, T0 + dt.timedelta(hours=11 * k), float(k)) for k in range(40)]}
+    columns = {"prescriptions": ["row_id", "subject_id", "drug", "startdate"],
+               "labevents": ["row_id", "subject_id", "itemid", "charttime", "valuenum"]}
+    out, folders = os.path.join(workdir, "pairs"), {name: os.path.join(workdir, name) for name in rows}
+
+    def deliver(name, part, label):
+        land(raw(spark, name, part, columns[name]), folders[name], label)
+
+    def catch_up():
+        sj.start_labs_after_orders(spark, arrivals(folders["prescriptions"]), arrivals(folders["labevents"]), out,
+                                   os.path.join(workdir, "checkpoint"), max_files_per_trigger=1)
+
+    # Results come before their orders first, and after them later; each start resumes the last one.
+    deliver("labevents", rows["labevents"][:25], "a")
+    deliver("prescriptions", rows["prescriptions"][6:], "a")
+    catch_up()
+    deliver("prescriptions", rows["prescriptions"][:6], "b")
+    deliver("labevents", rows["labevents"][25:], "b")
+    catch_up()
+    catch_up()
+    expected = sorted((o[0], l[0]) for o in rows["prescriptions"] for l in rows["labevents"]
+                      if o[1] == l[1] and o[3] <= l[3] < o[3] + dt.timedelta(hours=48))
+    assert sorted((r.order_row_id, r.lab_row_id) for r in spark.read.parquet(out).collect()) == expected
+
+
+def test_feature_table_follows_corrections_and_new_maxima(spark, workdir):
+    def batch(number, labs=(), orders=(), corrections=()):
+        return feature_table.apply_batch(
+            spark, workdir, number, raw(spark, "labevents", labs, ["row_id", "subject_id", "itemid", "valuenum", "valueuom"]),
+            raw(spark, "prescriptions", orders, ["row_id", "subject_id", "drug", "form_val_disp", "form_unit_disp"]),
+            raw(spark, "dose_corrections", corrections, ["row_id", "featurevalue", "noted_at"]))
+
+    def features():
+        return {(r.subject_id, r.feature): round(r.value, 9) for r in feature_table.read_features(spark, workdir).collect()}
+
+    feature_table.create(spark, workdir)
+    assert features() == {}
+    first = dict(labs=[(1, 1, 7, 5.0, "mg"), (2, 1, 7, 10.0, "MG "), (3, 2, 8, 1.0, None)],
+                 orders=[(1, 1, "a", "2", "tab"), (2, 1, "a", "4", "tab"), (3, 2, "b", "3", None)], corrections=[(9, 0.5, T0)])
+    assert batch(0, **first)
+    assert features() == {(1, "lab:7"): 1.5, (1, "rx:a"): 1.5, (2, "rx:b"): 3.0}
+    # A correction withdraws a dose, an order meets its earlier correction, and new maxima rescale old values.
+    assert batch(1, labs=[(4, 3, 7, 20.0, "mg")], orders=[(9, 3, "a", "8", "tab")], corrections=[(1, 0.1, T0 + dt.timedelta(days=2))])
+    later = {(1, "lab:7"): 0.75, (1, "rx:a"): 0.6, (2, "rx:b"): 3.0, (3, "lab:7"): 1.0, (3, "rx:a"): 0.5}
+    assert features() == later
+    # A batch delivered again and a correction older than the one that holds change nothing.
+    assert not batch(0, **first) and batch(2, corrections=[(1, 0.9, T0 + dt.timedelta(days=1))])
+    assert features() == later
