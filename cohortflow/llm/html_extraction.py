@@ -44,8 +44,13 @@ FOREIGN_WORDS = frozenset(
     "cookie cookies dialog disqus gdpr login modal newsletter notice notices notification pager "
     "pagination paywall popup promo promoted promotion recommended related replies reply respond "
     "search share sharing signup social sponsor sponsored subscribe subscription widget".split())
-# Of these, words for text that can be longer than the article.
-READER_WORDS = frozenset("comment comments disqus recommended related replies reply respond".split())
+# Words that say nothing about the text in an element, only about the box around it.
+BOX_WORDS = (
+    "area article articles bar block body bottom box button buttons center column container content feed form global "
+    "google group holder icons inner item items left links list main module outer page panel post posts primary reader "
+    "right secondary section side site slot stories this thread title top unit user wrap wrapper zone".split())
+#: A longer name is made by a program and says nothing.
+LONGEST_NAME = 40
 # Elements that group paragraphs.
 CONTAINERS = frozenset("article body center div form html main section".split())
 # A start tag closes these open elements, up to the first of the given limits.
@@ -57,6 +62,15 @@ IMPLIED_END = {
 }
 
 
+def _naming(words: frozenset[str]) -> re.Pattern:
+    """Matches names that one of the words makes up, alone or with other such words and words for a box."""
+    any_word = "|".join(sorted({*words, *BOX_WORDS}, key=lambda w: (-len(w), w)))
+    return re.compile(f"(?:{any_word})*?({'|'.join(sorted(words, key=lambda w: (-len(w), w)))})(?:{any_word})*[0-9]*")
+
+
+NAMES_FOREIGN, NAMES_LAYOUT = _naming(FOREIGN_WORDS), _naming(LAYOUT_WORDS)
+
+
 class Element(NamedTuple):
     tag: str
     parent: int
@@ -115,24 +129,27 @@ class Blocks(HTMLParser):
             self.blocks[-1][2] += 1
 
     def _marks(self, tag, attrs, outer) -> set[tuple[str, bool]]:
-        """Words in the element's names that speak against its text.
+        """Words in the element's names that speak against its text; firmly, but for a form.
 
-        They do so firmly if they are a whole name, or stand for readers' or
-        other pages' text.
+        Only a whole name counts: ``search-box`` does, ``search-results`` may
+        be what the article is about.
         """
         if tag in ("html", "body"):
             return set()
         found = {("form", False)} if tag == "form" else set()
         if tag == "header" and outer.region is None:
             found.add(("header", True))
-        named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower() if attrs else ""
-        if named:
-            words = set(re.split(r"[^a-z0-9]+", named))
-            against = words & FOREIGN_WORDS
-            if tag not in ("article", "main") and not (tag == "header" and outer.region is not None):
-                against |= words & LAYOUT_WORDS
-            whole = named.split()
-            found |= {(w, w in whole or w in READER_WORDS and tag != "article") for w in against}
+        for name in " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower().split() if attrs else ():
+            name = re.sub("[^a-z0-9]+", "", name)
+            if len(name) > LONGEST_NAME:
+                continue
+            match = NAMES_FOREIGN.fullmatch(name)
+            if not match and tag not in ("article", "main"):
+                match = NAMES_LAYOUT.fullmatch(name)
+                if match and outer.region is not None and match[1] in ("banner", "header", "masthead"):
+                    match = None  # the head of the article itself
+            if match:
+                found.add((match[1], True))
         return found
 
     def _imply_ends(self, tag):
@@ -228,17 +245,23 @@ def in_article(lines: list[Line], elements: list[Element], weights: np.ndarray,
     """The lines of the element that holds the clustered text.
 
     That is the outermost <article> or <main> with most of it, together with
-    its siblings of that kind, as they are parts of one article. If most
-    stands outside of these, it is the innermost container around all
-    clustered lines that are dense themselves or a main heading.
+    its siblings of the same tag, as they are parts of one article. If more
+    stands outside of these, and not as items of a list, as readers' comments
+    do, it is the innermost container around all clustered lines that are
+    dense themselves or a main heading.
     """
     regions: Counter = Counter()
+    listed = inside(np.array([e.tag == "li" for e in elements]), elements)
+    outside = 0
     for x, weight in zip(lines, weights):
         if elements[x.element].region is not None:
             regions[elements[x.element].region] += weight
-    if 2 * sum(regions.values()) >= weights.sum() and regions:
-        parent = elements[max(regions, key=lambda r: (regions[r], -r))].parent
-        return [x for x in lines if (r := elements[x.element].region) is not None and elements[r].parent == parent]
+        elif not listed[x.element]:
+            outside += weight
+    if regions and sum(regions.values()) >= outside:
+        best = elements[max(regions, key=lambda r: (regions[r], -r))]
+        return [x for x in lines if (r := elements[x.element].region) is not None
+                and (elements[r].parent, elements[r].tag) == (best.parent, best.tag)]
     core = [bool(weight) and (len(x.text) >= least * max(1, x.tags) or elements[x.element].tag == "h1")
             for x, weight in zip(lines, weights)]
     held = totals(lines, elements, [(c, 1) for c in core])
@@ -264,6 +287,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         return ""
     parser = Blocks()
     parser.feed(html)
+    if re.match("<[a-zA-Z/!?]", parser.rawdata):
+        parser.rawdata = ""  # the page ends within a tag or comment
     parser.close()
     elements = parser.elements
     lines = [Line(" ".join("".join(parts).split()), *rest) for parts, *rest in parser.blocks
