@@ -63,15 +63,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     listed = saved(rules.select("host", "path", "verdict").dropna().groupBy(
         F.concat("host", "path").alias("key"), F.length("path").alias("cut"),
-        F.length("host").alias("host_length")).agg(F.min("verdict").alias("verdict")), "url-rules")
+        F.length("host").alias("host_length")).agg(
+            F.min("verdict").alias("verdict"), F.max(F.size(F.split("host", r"\."))).alias("labels")), "url-rules")
     n_blocks = max(1, listed.count() * BLOCKS_PER_1000 // 1000)
     blocks = saved(bloom_blocks(listed, n_blocks), "url-bloom")
     cuts = sorted(r.cut for r in listed.select("cut").distinct().collect())
+    most_labels = listed.agg(F.max("labels")).first()[0] or 1
 
     judged = pages.select("page_id", "url", host_of(F.col("url")).alias("host"),
                           path_of(F.col("url")).alias("path"))
-    # Parent domains: the host without its first 0, 1, 2, ... labels.
-    labels = F.split("host", r"\.")
+    # Parent domains: the last 1, 2, ... labels of the host, as many as a listed host has.
+    labels = F.slice(F.split("host", r"\."), -F.least(F.lit(most_labels), F.size(F.split("host", r"\."))), most_labels)
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(
         F.slice(labels, k, F.size(labels)), "."))
     starts = F.filter(F.array(*[F.struct(F.lit(c).alias("cut"), F.substring("path", 1, c).alias("start"))
