@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.storage import saved
+from cohortflow.llm.storage import in_files, places, saved, without
 from cohortflow.session import scratch_dir
 
 #: Payloads shorter than this are stored again rather than referred to.
@@ -38,11 +38,11 @@ def _one_line(text: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", text or "")
 
 
-def encode_record(page_id, url: str | None, payload: bytes, digest: str, refers_to) -> bytes:
-    """One gzip member: a response, or a revisit that leaves the payload out."""
+def encode_record(page_id, url: str | None, payload: bytes | None, size: int, digest: str, refers_to) -> bytes:
+    """One gzip member: a response, or a revisit, which has no payload but tells its ``size``."""
     revisit = refers_to is not None
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-             f"Content-Length: {len(payload)}\r\n\r\n").encode() + (b"" if revisit else payload)
+             f"Content-Length: {size}\r\n\r\n").encode() + (b"" if revisit else payload)
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
             f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
             f"WARC-Target-URI: {_one_line(url)}", "WARC-Date: 1970-01-01T00:00:00Z",
@@ -81,20 +81,24 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     ``folder`` must be storage that all executors reach. A task that runs
     again writes a new archive, and the index names the files that count.
     """
-    own = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    digest = F.sha2("payload", 256).alias("digest")
-    shared = own.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).select("page_id", digest) \
-        .groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")) \
+    pages = in_files(pages)
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    kept = ["page_id", "url", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size")]
+    # Which pages revisit which is decided without their payloads, and those that do never need them.
+    narrow = saved(pages.select(*kept, *places(pages)), "warc-digests")
+    shared = narrow.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")) \
         .where("n > 1 and first is not null").select("digest", "first")
+    revisits = saved(narrow.join(shared, "digest").where("page_id != first"), "warc-revisits")
+    responses = without(pages, revisits.select("file", "at")).select(*kept, payload.alias("payload"), F.lit(None).cast("long").alias("first"))
+    records = responses.unionByName(revisits.select("page_id", "url", "digest", "size", F.lit(None).cast("binary").alias("payload"), "first"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path, out, offset = f"{folder}/{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             rows = []
-            for page_id, url, payload, digest, first in batch.itertuples(index=False):
-                page_id, first = (None if x is None else int(x) for x in (page_id, first))
-                refers_to = first if page_id is not None and first != page_id else None
-                member = encode_record(page_id, url, payload, digest, refers_to)
+            for page_id, url, payload, size, digest, first in batch.itertuples(index=False):
+                page_id, refers_to = (None if x is None else int(x) for x in (page_id, first))
+                member = encode_record(page_id, url, payload, size, digest, refers_to)
                 if out is None:
                     store, inner = fs.FileSystem.from_uri(folder)
                     store.create_dir(inner, recursive=True)
@@ -107,8 +111,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             out.close()
 
-    marked = own.withColumn("digest", digest).join(saved(shared, "warc-shared"), "digest", "left")
-    return saved(marked.select(_exact("page_id"), "url", "payload", "digest", _exact("first")).mapInPandas(write, INDEX), "warc-index")
+    return saved(records.select(_exact("page_id"), "url", "payload", "size", "digest", _exact("first")).mapInPandas(write, INDEX), "warc-index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
