@@ -87,6 +87,12 @@ def parse_integer_text(c: str | Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT_PATTERN), text.try_cast("bigint"))
 
 
+def stay_id(c: str | Column) -> Column:
+    """The stay that a text names: trimmed, it must be the id as it is written in decimal, so ``007`` names none."""
+    number = parse_integer_text(c)
+    return F.when(number.cast("string") == strip_whitespace(c), number)
+
+
 def minus_days(ts: str | Column, days: int) -> Column:
     """Subtract whole 24-hour days, keeping the time of day."""
     return col(ts) - F.make_dt_interval(F.lit(days))

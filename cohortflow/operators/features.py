@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.functions.columns import strip_whitespace
 from cohortflow.operators.ordering import checked_broadcast, dense_index
 from cohortflow.session import scratch_dir
 
@@ -68,7 +69,7 @@ def procedure_features(procedure_counts: DataFrame) -> DataFrame:
 
 
 def _demographic_rows(patients: DataFrame, legacy: bool) -> DataFrame:
-    gender_name = F.concat(F.lit(DEMO), F.trim("gender"))
+    gender_name = F.concat(F.lit(DEMO), strip_whitespace("gender"))
     has_gender = F.col("gender_indicator").isNotNull()
     if legacy:
         # The age tuple shares the gender tuple's name, so the two add up.

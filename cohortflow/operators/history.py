@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.columns import SEPSIS_CODES, parse_integer_text
+from cohortflow.functions.columns import SEPSIS_CODES, stay_id
 from cohortflow.operators import features as fe
 from cohortflow.operators.stays import sepsis_rows
 
@@ -36,7 +36,7 @@ def windowed_event_features(cohort: DataFrame, windowed: DataFrame, labs: DataFr
     orders with ``startdate``. Rows without time, stay, name or value are
     skipped.
     """
-    lab = labs.select(parse_integer_text("hadm_id").alias("hadm_id"), F.col("charttime").alias("at"),
+    lab = labs.select(stay_id("hadm_id").alias("hadm_id"), F.col("charttime").alias("at"),
                       F.concat(F.lit(fe.LAB), F.col("itemid").cast("string")).alias("feature"), "featurevalue")
     rx = doses.select("hadm_id", F.col("startdate").alias("at"), F.concat(F.lit(fe.RX), "drug").alias("feature"), "featurevalue")
     events = lab.unionByName(rx).where("feature is not null and featurevalue is not null")
@@ -81,7 +81,7 @@ def sepsis_feature_tuples(cohort: DataFrame, windowed: DataFrame, diagnoses: Dat
         .join(sepsis_rows(diagnoses, codes), "hadm_id").join(dates, "subject_id") \
         .select("hadm_id", "subject_id", "index_date", (F.col("_rows") * F.col("_stays") * F.col("sepsis_rows")).alias("weight"))
     lab = labs.where("featurevalue is not null").select(
-        parse_integer_text("hadm_id").alias("hadm_id"), "charttime", "itemid", "featurevalue") \
+        stay_id("hadm_id").alias("hadm_id"), "charttime", "itemid", "featurevalue") \
         .join(stays, "hadm_id").where("charttime < index_date") \
         .select("subject_id", "itemid", (F.col("featurevalue") * F.col("weight")).alias("featurevalue"))
     rx = doses.where("featurevalue is not null").select("hadm_id", "startdate", "drug", "featurevalue") \

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions.columns import SEPSIS_CODES, minus_days, parse_integer_text
+from cohortflow.functions.columns import SEPSIS_CODES, minus_days, stay_id
 from cohortflow.operators.cohort import WINDOW_DAYS, sepsis_diagnoses
 
 
@@ -102,7 +102,7 @@ def cohort_labs(cohort: DataFrame, windowed: DataFrame, diagnoses: DataFrame,
     repeats its labs; rows are repeated after the join, never joined twice.
     """
     weights = sepsis_stay_weights(cohort, windowed, diagnoses, codes, True)
-    lab = labs.select(parse_integer_text("hadm_id").alias("hadm_id"),
+    lab = labs.select(stay_id("hadm_id").alias("hadm_id"),
                       F.col("row_id").alias("lab_row_id"), "itemid", "featurevalue") \
               .where(F.col("hadm_id").isNotNull())
     joined = lab.join(weights, "hadm_id")
@@ -131,7 +131,7 @@ def cohort_labs_in_window(cohort: DataFrame, admissions: DataFrame, diagnoses: D
               .groupBy(a["hadm_id"], a["subject_id"]).agg(F.sum("_rows").alias("stay_weight")))
     weights = pairs.join(sepsis_rows(diagnoses, codes), "hadm_id").select(
         "hadm_id", "subject_id", (F.col("stay_weight") * F.col("sepsis_rows")).alias("weight"))
-    lab = labs.select(parse_integer_text("hadm_id").alias("hadm_id"),
+    lab = labs.select(stay_id("hadm_id").alias("hadm_id"),
                       F.col("row_id").alias("lab_row_id"), "itemid", "featurevalue") \
               .where(F.col("hadm_id").isNotNull())
     return _repeat(lab.join(weights, "hadm_id"), "weight").select(

@@ -111,9 +111,9 @@ def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, train: float = 0.6,
                      seed: int = mo.SEED) -> DataFrame:
-    """Labelled examples split 60/40 by a hash of seed and patient."""
-    ex = mo.train_test_split(labelled_examples(spark, data_dir), train, seed)
-    return ex.select("subject_id", "label", "split")
+    """Labelled examples split 60/40 by a hash of seed and patient, without building their vectors."""
+    c = Clinical(spark, data_dir)
+    return mo.train_test_split(mo.with_labels(fe.feature_patients(c.merged_features), c.patient_extract), train, seed)
 
 
 def extract_csv_reload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

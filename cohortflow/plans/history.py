@@ -157,7 +157,7 @@ WINDOWED_EVENT_FEATURES_SQL = sq.cte("cohort", "win", "timedlabs", "timedrx") +
 s AS (SELECT DISTINCT c.subject_id, a.hadm_id FROM cohort c JOIN win a ON a.subject_id = c.subject_id)
 SELECT subject_id, feature, sum(featurevalue) AS value FROM (
     SELECT s.subject_id, 'lab:' || CAST(l.itemid AS VARCHAR) AS feature, l.featurevalue
-    FROM timedlabs l JOIN s ON s.hadm_id = ({sq.int_text('l.hadm_id')})
+    FROM timedlabs l JOIN s ON s.hadm_id = ({sq.stay_id('l.hadm_id')})
     WHERE EXISTS ({_OWN_EVENT.format(stay='s.hadm_id', time='l.charttime')})
     UNION ALL
     SELECT s.subject_id, 'rx:' || r.drug, r.featurevalue FROM timedrx r JOIN s ON s.hadm_id = r.hadm_id
@@ -182,7 +182,7 @@ wanted AS (
 tuples AS (
     SELECT c.subject_id, 'lab:' || CAST(l.itemid AS VARCHAR) AS feature, l.featurevalue AS value
     FROM cohort c JOIN win a ON a.subject_id = c.subject_id JOIN sepsisdx d ON d.hadm_id = a.hadm_id
-    JOIN timedlabs l ON ({sq.int_text('l.hadm_id')}) = a.hadm_id AND l.charttime < c.index_date
+    JOIN timedlabs l ON ({sq.stay_id('l.hadm_id')}) = a.hadm_id AND l.charttime < c.index_date
     WHERE l.featurevalue IS NOT NULL
     UNION ALL
     SELECT subject_id, 'rx:' || drug, featurevalue FROM (

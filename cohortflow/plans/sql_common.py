@@ -42,6 +42,10 @@ def int_text(col: str) -> str:
     return INT_TEXT.format(col)
 
 
+def stay_id(col: str) -> str:
+    return f"CASE WHEN CAST(({int_text(col)}) AS VARCHAR) = {strip(col)} THEN {int_text(col)} END"
+
+
 FRAGMENTS: dict[str, str] = {
     "lastchart": """
         SELECT subject_id, max(charttime) AS last_charttime FROM chartevents
@@ -122,7 +126,7 @@ FRAGMENTS: dict[str, str] = {
     "labx": """
         SELECT row_id, subject_id, itemid, featurevalue FROM nlabs WHERE featurevalue IS NOT NULL""",
     "demo": """
-        SELECT subject_id, 'demo:' || trim(gender) AS feature, CAST(gender_indicator AS DOUBLE) AS value
+        SELECT subject_id, 'demo:' || """ + STRIP.format("gender") + """ AS feature, CAST(gender_indicator AS DOUBLE) AS value
         FROM pextract WHERE gender_indicator IS NOT NULL
         UNION ALL
         SELECT subject_id, 'demo:age_group', CAST(age_group_indicator AS DOUBLE) FROM pextract

@@ -86,14 +86,14 @@ COHORT_LABS_SQL = sq.cte("cohort", "win", "sepsisdx", "nlabs") + f"""
 SELECT c.subject_id, a.hadm_id, l.row_id AS lab_row_id, l.itemid, l.featurevalue
 FROM cohort c JOIN win a ON a.subject_id = c.subject_id
 JOIN sepsisdx d ON d.hadm_id = a.hadm_id
-JOIN nlabs l ON ({sq.int_text('l.hadm_id')}) = a.hadm_id"""
+JOIN nlabs l ON ({sq.stay_id('l.hadm_id')}) = a.hadm_id"""
 
 COHORT_LABS_IN_WINDOW_SQL = sq.cte("cohort", "sepsisdx", "nlabs") + f"""
 SELECT c.subject_id, a.hadm_id, l.row_id AS lab_row_id, l.itemid, l.featurevalue
 FROM cohort c JOIN admissions a ON a.subject_id = c.subject_id AND c.index_date IS NOT NULL
      AND a.admittime >= c.index_date - INTERVAL 2000 DAY AND a.admittime <= c.index_date
 JOIN sepsisdx d ON d.hadm_id = a.hadm_id
-JOIN nlabs l ON ({sq.int_text('l.hadm_id')}) = a.hadm_id"""
+JOIN nlabs l ON ({sq.stay_id('l.hadm_id')}) = a.hadm_id"""
 
 COHORT_PRESCRIPTIONS_SQL = sq.cte("cohort", "win", "sepsisdx", "nrx") + """
 SELECT DISTINCT c.subject_id, r.drug, r.featurevalue

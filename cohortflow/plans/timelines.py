@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import activity as ac
+from cohortflow.operators import linkage as li
 from cohortflow.operators import matching as ma
 from cohortflow.operators import sequences as se
 from cohortflow.operators import survival as su
@@ -66,6 +67,12 @@ def matched_sepsis_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     return ma.matched_controls(ma.sepsis_and_others(c.cohort, t.patients, t.admissions, t.diagnoses_icd))
 
 
+def same_person_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient ids that seem to be one person, and how sure that is."""
+    t = Tables(spark, data_dir)
+    return li.same_person_links(li.person_records(t.patients, t.admissions))
+
+
 # Reference SQL (DuckDB): every order and result, and every single day, one by one.
 
 LAB_VALUES_BEFORE_ORDERS_SQL = """

@@ -10,7 +10,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from cohortflow.operators import activity, matching, sequences, survival, timelines
+from cohortflow.operators import activity, linkage, matching, sequences, survival, timelines
 
 DAY = dt.datetime(2101, 1, 1)
 ORDERS = "row_id long, subject_id long, drug string, startdate timestamp_ntz, enddate timestamp_ntz"
@@ -139,3 +139,29 @@ def test_cox_weights_maximise_the_likelihood(spark):
     # Time runs at another pace, but the order of deaths is the same.
     slower = survival.cox_regression(rows.withColumn("length", rows.length * 3)).collect()
     assert np.allclose([r.weight for r in slower], weights)
+
+
+def test_planted_repeats_of_a_person_are_found(spark):
+    rng = random.Random(5)
+    born = dt.date(2030, 1, 1)
+
+    def person(k):
+        return [k, born + dt.timedelta(days=rng.randint(0, 20_000)), rng.choice([None, None, born + dt.timedelta(days=30_000 + rng.randint(0, 3000))]),
+                rng.randint(0, 1), rng.choice("abc"), rng.choice("defgh"), rng.choice("ijklm")]
+
+    rows, planted = [person(k) for k in range(1500)], set()
+    for k, row in enumerate(rng.sample(rows, 100)):
+        copy = [9000 + k, *row[1:]]
+        if k % 4 == 0:
+            copy[rng.choice([5, 6])] = None
+        elif k % 10 == 1 and copy[1].day <= 12:
+            copy[1] = dt.date(copy[1].year, copy[1].day, copy[1].month)
+        rows.append(copy)
+        planted.add((row[0], copy[0]))
+    schema = "subject_id long, born date, died date, sex int, ethnicity string, language string, religion string"
+    assert schema.replace(",", "").split()[2::2] == list(linkage.FIELDS)
+    people = spark.createDataFrame(rows, schema)
+    found = {(r.subject_a, r.subject_b) for r in linkage.same_person_links(people).collect()}
+    assert len(found & planted) >= 0.9 * len(planted) and len(found & planted) >= 0.9 * len(found)
+    assert linkage.same_person_links(people.where("subject_id < 9000")).count() <= 2
+    assert linkage.same_person_links(people.limit(0)).isEmpty()
