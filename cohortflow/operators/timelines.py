@@ -109,3 +109,28 @@ def drugs_given_together(episodes: DataFrame, days: int = SPAN_DAYS) -> DataFram
     return one.join(other, ["subject_id", "span"]).where("drug_a < drug_b").withColumn("shared", shared).where("shared > 0") \
         .groupBy("drug_a", "drug_b", "subject_id").agg(F.sum("shared").alias("shared")) \
         .groupBy("drug_a", "drug_b").agg(F.count(F.lit(1)).alias("patients"), F.sum("shared").alias("shared_days"))
+
+
+def hourly_chart_series(admissions: DataFrame, chartevents: DataFrame) -> DataFrame:
+    """Bedside measurements as one value an hour: ``row_id, hadm_id, itemid, hours, values``.
+
+    One row per stay (``row_id`` and ``hadm_id`` are the admission's) and item
+    measured during it. ``values`` has an entry for each hour of the stay, a
+    started one included: the latest value known when that hour ends, the
+    greatest if several share the time, and null before the first. Only the
+    last value of an hour is kept before hours are put in order, so a stay with
+    very many measurements has no more entries than hours.
+    """
+    seconds = lambda end: F.timestamp_diff("SECOND", F.col("admittime"), F.col(end))
+    stays = admissions.where("hadm_id is not null and dischtime > admittime").select("row_id", "hadm_id", "admittime", "dischtime") \
+        .withColumn("hours", F.ceil(F.timestamp_diff("MICROSECOND", F.col("admittime"), F.col("dischtime")) / 3_600_000_000).cast("int"))
+    events = chartevents.where(F.col("itemid").isNotNull() & (F.abs("valuenum") < float("inf"))).select("hadm_id", "itemid", "charttime", "valuenum")
+    last = events.join(stays, "hadm_id").where("charttime >= admittime and charttime < dischtime") \
+        .groupBy("row_id", "hadm_id", "itemid", "hours", F.floor(seconds("charttime") / 3600).cast("int").alias("hour")) \
+        .agg(F.max(F.struct("charttime", "valuenum"))["valuenum"].alias("value"))
+    known = last.groupBy("row_id", "hadm_id", "itemid", "hours").agg(F.sort_array(F.collect_list(F.struct("hour", "value"))).alias("k"))
+    # Each value fills the hours until the next one.
+    until = lambda i: F.coalesce(F.get("k", i + 1)["hour"], F.col("hours"))
+    filled = F.flatten(F.transform("k", lambda v, i: F.array_repeat(v["value"], until(i) - v["hour"])))
+    empty = F.array_repeat(F.lit(None).cast("double"), F.col("k")[0]["hour"])
+    return known.select("row_id", "hadm_id", "itemid", "hours", F.concat(empty, filled).alias("values"))

@@ -99,6 +99,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "drugs_given_together": timelines.drugs_given_together,
     "frequent_drug_sequences": timelines.frequent_drug_sequences,
     "active_patients_by_period_approx": timelines.active_patients_by_period_approx,
+    "hourly_chart_series": timelines.hourly_chart_series,
     "survival_curves": timelines.survival_curves,
     "death_hazard_ratios": timelines.death_hazard_ratios,
     "matched_sepsis_controls": timelines.matched_sepsis_controls,

@@ -33,6 +33,12 @@ def drugs_given_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return ti.drugs_given_together(ti.drug_exposure_episodes(Tables(spark, data_dir).prescriptions))
 
 
+def hourly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One regular hourly series for each stay and charted item, the input of time-series models."""
+    t = Tables(spark, data_dir)
+    return ti.hourly_chart_series(t.admissions, t.chartevents)
+
+
 def frequent_drug_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive drug starts that at least a tenth of the treated patients went through."""
     return se.frequent_drug_sequences(Tables(spark, data_dir).prescriptions)
@@ -105,6 +111,22 @@ FROM days a JOIN days b ON b.subject_id = a.subject_id AND b.day = a.day AND a.d
 GROUP BY a.drug, b.drug"""
 
 
+HOURLY_CHART_SERIES_SQL = """
+WITH charted AS (
+    SELECT a.row_id, a.hadm_id, a.admittime, e.itemid, e.charttime, e.valuenum,
+           CAST(ceil(date_diff('microsecond', a.admittime, a.dischtime) / 3.6e9) AS INTEGER) AS hours
+    FROM admissions a JOIN chartevents e ON e.hadm_id = a.hadm_id AND e.charttime >= a.admittime AND e.charttime < a.dischtime
+    WHERE e.itemid IS NOT NULL AND isfinite(e.valuenum)),
+series AS (SELECT DISTINCT row_id, hadm_id, admittime, itemid, hours FROM charted),
+entries AS (SELECT *, unnest(range(1, hours + 1)) AS hour FROM series),
+latest AS (
+    SELECT n.row_id, n.itemid, n.hour, max(struct_pack(at := c.charttime, v := c.valuenum)) AS known
+    FROM entries n JOIN charted c ON c.row_id = n.row_id AND c.itemid = n.itemid
+         AND c.charttime < n.admittime + to_hours(n.hour) GROUP BY n.row_id, n.itemid, n.hour)
+SELECT n.row_id, n.hadm_id, n.itemid, n.hours, list(l.known.v ORDER BY n.hour) AS values
+FROM entries n LEFT JOIN latest l ON l.row_id = n.row_id AND l.itemid = n.itemid AND l.hour = n.hour
+GROUP BY n.row_id, n.hadm_id, n.itemid, n.hours"""
+
 SURVIVAL_CURVES_SQL = sq.cte("cohort", "firstadm", "lastchart") + f""",
 followed AS (
     SELECT c.age_group, c.expire_flag AS died, date_diff('day', CAST(f.first_admittime AS DATE), CAST(

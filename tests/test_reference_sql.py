@@ -88,6 +88,7 @@ JOBS = [
     (timelines.lab_values_before_orders, timelines.LAB_VALUES_BEFORE_ORDERS_SQL),
     (timelines.drug_exposure_episodes, timelines.DRUG_EXPOSURE_EPISODES_SQL),
     (timelines.drugs_given_together, timelines.DRUGS_GIVEN_TOGETHER_SQL),
+    (timelines.hourly_chart_series, timelines.HOURLY_CHART_SERIES_SQL),
     (timelines.survival_curves, timelines.SURVIVAL_CURVES_SQL),
     (streaming.streaming_lab_event_counts, streaming.STREAMING_LAB_EVENT_COUNTS_SQL),
     (streaming.streaming_labs_after_orders, streaming.STREAMING_LABS_AFTER_ORDERS_SQL),
