@@ -164,8 +164,8 @@ def feature_vocabulary(merged: DataFrame) -> DataFrame:
     return dense_index(names, "feature", "feature_id")
 
 
-def feature_vectors(merged: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One sparse vector per patient: ``subject_id, size, indices, values``.
+def feature_vectors(merged: DataFrame, vocabulary: DataFrame, key: str = "subject_id") -> DataFrame:
+    """One sparse vector per patient, or other ``key``: ``subject_id, size, indices, values``.
 
     ``indices`` ascend strictly; absent features mean 0, while tuples whose
     value is 0 keep their entry. The vocabulary is broadcast once its size is
@@ -174,11 +174,11 @@ def feature_vectors(merged: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     vocab, _ = checked_broadcast(vocabulary, MAX_BROADCAST_VOCABULARY, already_stored=True)
     size = vocab.count()
-    ided = merged.join(vocab, "feature").select("subject_id", "feature_id", "value")
-    grouped = ided.groupBy("subject_id").agg(
+    ided = merged.join(vocab, "feature").select(key, "feature_id", "value")
+    grouped = ided.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("feature_id", "value"))).alias("_entries"))
     return grouped.select(
-        "subject_id",
+        key,
         F.lit(size).cast("int").alias("size"),
         F.transform("_entries", lambda e: e["feature_id"]).alias("indices"),
         F.transform("_entries", lambda e: e["value"]).alias("values"),

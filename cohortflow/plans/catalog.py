@@ -93,6 +93,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "chart_event_features": history.chart_event_features,
     "sepsis_feature_matrix": history.sepsis_feature_matrix,
     "sepsis_mortality_run": history.sepsis_mortality_run,
+    "first_hours_measurements": history.first_hours_measurements,
+    "hospital_death_run": history.hospital_death_run,
     "streaming_index_dates": streaming.streaming_index_dates,
     "lab_values_before_orders": timelines.lab_values_before_orders,
     "drug_exposure_episodes": timelines.drug_exposure_episodes,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators import cohort as co
 from cohortflow.operators import evaluation as ev
 from cohortflow.operators import features as fe
+from cohortflow.operators import first_hours as fh
 from cohortflow.operators import history as hi
 from cohortflow.operators import measurements as me
 from cohortflow.operators import models as mo
@@ -88,29 +89,69 @@ def sepsis_feature_matrix(spark: SparkSession, data_dir: str, folder: str | None
     return rows
 
 
-def sepsis_mortality_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Raw tables to a mortality model for sepsis patients, and a score for each of them.
-
-    Writes under ``folder``: the feature matrix with its vocabulary, the
-    fitted model (``model/``, absent where the training rows do not hold both
-    outcomes) and the held-out metrics (``metrics/``, CSV).
-    """
-    folder = folder or scratch_dir(spark, "sepsis_run")
-    examples = mo.train_test_split(fe.with_ml_vectors(sepsis_feature_matrix(spark, data_dir, folder)))
+def _scored_run(examples: DataFrame, folder: str, name: str) -> DataFrame:
+    """Fit on the training rows of split ``examples``, score all, and store model, scores and held-out metrics."""
     train = examples.where("split = 'train'")
     model = mo.fit_penalized_logistic(train)
     if model is not None:
         mo.save_model(model, os.path.join(folder, "model"))
-    scored = files.snapshot_table(mo.score_or_constant(model, train, examples, keep=("row_id", "subject_id", "label", "split")),
+    scored = files.snapshot_table(mo.score_or_constant(model, train, examples, keep=tuple(c for c in examples.columns if c != "features")),
                                   os.path.join(folder, "scores"))
     held_out = scored.where("split = 'test'")
     overall = ev.classification_metrics(held_out)
-    files.csv_sink(ev.metrics_report("sepsis_logistic", {
+    files.csv_sink(ev.metrics_report(name, {
         "precision": overall.select("precision"), "recall": overall.select("recall"), "f_measure": overall.select("f_measure"),
         "area_under_roc": ev.area_under_roc_column(held_out)}).coalesce(1), os.path.join(folder, "metrics"))
     return scored
 
 
+def sepsis_mortality_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Raw tables to a mortality model for sepsis patients, and a score for each of them.
+
+    Writes under ``folder``: the feature matrix with its vocabulary, the
+    fitted model (``model/``, absent where the training rows do not hold both
+    outcomes) and the held-out metrics (``metrics/``, CSV).
+    """
+    folder = folder or scratch_dir(spark, "sepsis_run")
+    vectors = fe.with_ml_vectors(sepsis_feature_matrix(spark, data_dir, folder))
+    examples = mo.train_test_split(vectors).select("row_id", "subject_id", "label", "split", "features")
+    return _scored_run(examples, folder, "sepsis_logistic")
+
+
+def first_hours_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest, highest and latest value of every bedside item and lab test in the first 48 hours of a stay."""
+    c = Clinical(spark, data_dir)
+    stays = fh.long_stays(c.tables.admissions, c.cohort)
+    return fh.first_measurements(stays, c.tables.chartevents, c.tables.labevents)
+
+
+def hospital_death_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Raw tables to a model of death in hospital from a stay's first 48 hours, and a score for each stay.
+
+    Writes under ``folder``: the features' names, numbers and scales
+    (``vocabulary/``, CSV), the labelled vectors (``vectors/``), the fitted
+    model (``model/``, absent where the training stays do not hold both
+    outcomes) and the held-out metrics (``metrics/``, CSV). The patients of
+    the training stays alone decide on features and scales.
+    """
+    c, t = Clinical(spark, data_dir), Tables(spark, data_dir)
+    folder = folder or scratch_dir(spark, "hospital_death_run")
+    cohort = stored(c.cohort)
+    stays = stored(mo.train_test_split(fh.long_stays(t.admissions, cohort)))
+    tuples = stored(fh.stay_tuples(stays, cohort, fh.first_measurements(stays, t.chartevents, t.labevents)))
+    scales = stored(fh.feature_scales(tuples.join(stays.where("split = 'train'"), "row_id", "left_semi")))
+    vocabulary = fe.feature_vocabulary(scales)
+    files.csv_sink(vocabulary.join(scales, "feature"), os.path.join(folder, "vocabulary"))
+    vectors = fe.feature_vectors(fh.scaled_tuples(tuples, scales), vocabulary, key="row_id")
+    none = F.array()
+    rows = files.snapshot_table(
+        stays.join(vectors, "row_id", "left").select(
+            "row_id", "subject_id", "hadm_id", "label", "split", F.lit(vocabulary.count()).cast("int").alias("size"),
+            F.coalesce("indices", none.cast("array<int>")).alias("indices"),
+            F.coalesce("values", none.cast("array<double>")).alias("values")), os.path.join(folder, "vectors"))
+    return _scored_run(fe.with_ml_vectors(rows), folder, "hospital_death_logistic")
+
+
 # Reference SQL (DuckDB): plain joins over the raw tables.
 
 COHORT_ATTRITION_SQL = sq.cte("banded", "win", "sepsisdx") + """,
@@ -201,3 +242,15 @@ SELECT w.row_id, w.subject_id, w.label, (SELECT CAST(count(*) AS INTEGER) FROM n
 FROM wanted w JOIN (
     SELECT subject_id, list(feature_id ORDER BY feature_id) AS indices, list(value ORDER BY feature_id) AS values
     FROM summed JOIN numbered USING (feature) GROUP BY subject_id) v ON v.subject_id = w.subject_id"""
+
+FIRST_HOURS_MEASUREMENTS_SQL = sq.cte("cohort") + f""",
+events AS (
+    SELECT 'chart' AS source, hadm_id, itemid, charttime, valuenum FROM chartevents
+    UNION ALL SELECT 'lab', ({sq.stay_id('hadm_id')}), itemid, charttime, valuenum FROM labevents)
+SELECT a.row_id, source, itemid, min(valuenum) AS lowest, max(valuenum) AS highest,
+       last(valuenum ORDER BY charttime, valuenum) AS latest
+FROM admissions a JOIN events e ON e.hadm_id = a.hadm_id
+    AND e.charttime >= a.admittime AND e.charttime < a.admittime + INTERVAL 48 HOUR
+WHERE a.hospital_expire_flag IN (0, 1) AND a.dischtime >= a.admittime + INTERVAL 48 HOUR
+  AND a.subject_id IN (SELECT subject_id FROM cohort) AND itemid IS NOT NULL AND isfinite(valuenum)
+GROUP BY a.row_id, source, itemid"""

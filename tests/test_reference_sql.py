@@ -84,6 +84,7 @@ JOBS = [
     (history.windowed_event_features, history.WINDOWED_EVENT_FEATURES_SQL),
     (history.chart_event_features, history.CHART_EVENT_FEATURES_SQL),
     (history.sepsis_feature_matrix, history.SEPSIS_FEATURE_MATRIX_SQL),
+    (history.first_hours_measurements, history.FIRST_HOURS_MEASUREMENTS_SQL),
     (streaming.streaming_index_dates, streaming.STREAMING_INDEX_DATES_SQL),
     (timelines.lab_values_before_orders, timelines.LAB_VALUES_BEFORE_ORDERS_SQL),
     (timelines.drug_exposure_episodes, timelines.DRUG_EXPOSURE_EPISODES_SQL),
