@@ -1,8 +1,10 @@
 """Near-duplicate embeddings by product quantisation over inverted lists.
 
-A sample gives coarse centres and, for what remains of a vector after its
-centre is taken off, one codebook per subspace. Every vector is stored in
-the lists of its nearest centres. Two vectors that share a list meet there:
+A sample gives centres on two levels: coarse ones, and finer ones for what
+remains of a vector after its coarse centre is taken off. Each pair of them is
+a list, so that lists keep their size while their number grows with the table.
+What remains after both is coded with one codebook per subspace. Every vector
+is stored in the lists of its nearest centres. Two vectors that share a list meet there:
 table lookups of one against the other's codes give a distance that is off
 by at most the coding error, which is known, so only pairs that cannot be
 near are passed over, and the exact cosine decides about the rest.
@@ -23,8 +25,8 @@ from cohortflow.llm.components import connected_components
 from cohortflow.llm.storage import saved
 
 SIMILARITY = 0.93
-#: Lists that each vector is stored in, vectors per list, and the most lists.
-PROBES, LIST_SIZE, MOST_LISTS = 6, 400, 1024
+#: Lists that each vector is stored in, vectors per list, and the most coarse centres.
+PROBES, LIST_SIZE, MOST_COARSE = 8, 400, 1024
 SUBSPACES, CODES, SAMPLE, SEED = 8, 256, 20_000, 11
 #: Vectors of one list that meet in a task at once.
 BLOCK = 4096
@@ -53,15 +55,36 @@ def nearest(points: np.ndarray, found: np.ndarray, n: int) -> np.ndarray:
 
 
 class Quantiser:
-    """Coarse centres and residual codebooks for unit vectors of one width."""
+    """Two levels of centres and residual codebooks for unit vectors of one width."""
 
     def __init__(self, sample: np.ndarray, n_lists: int):
+        """Index for about ``n_lists`` lists; ten sampled vectors or more stand behind each centre."""
         self.width = sample.shape[1]
-        self.coarse = centres(sample, n_lists)
+        most = max(1, len(sample) // 10)
+        self.coarse = centres(sample, max(1, min(MOST_COARSE, n_lists, most)))
         rest = sample - self.coarse[nearest(sample, self.coarse, 1)[:, 0]]
+        n_fine = min(-(-n_lists // len(self.coarse)), most)
+        self.fine = centres(rest, n_fine) if n_fine > 1 else np.zeros((1, self.width))
+        rest = rest - self.fine[nearest(rest, self.fine, 1)[:, 0]]
         self.cuts = np.array_split(np.arange(self.width), min(SUBSPACES, self.width))
         self.books = [centres(rest[:, cut], CODES) for cut in self.cuts]
 
+    def centre(self, lists: np.ndarray) -> np.ndarray:
+        """The centre of each list."""
+        return self.coarse[lists // len(self.fine)] + self.fine[lists % len(self.fine)]
+
+    def lists(self, vectors: np.ndarray, n: int = PROBES) -> np.ndarray:
+        """The ``n`` nearest lists of each vector among those of its ``n`` nearest coarse centres."""
+        coarse, out = nearest(vectors, self.coarse, n), []
+        for at in range(0, len(vectors), 256):
+            own = coarse[at:at + 256]
+            rest = vectors[at:at + 256, None] - self.coarse[own]
+            far = (rest ** 2).sum(2)[:, :, None] - 2 * rest @ self.fine.T + (self.fine ** 2).sum(1)
+            far = far.reshape(len(own), -1)
+            best = np.argpartition(far, min(n, far.shape[1]) - 1, axis=1)[:, :n]
+            out.append(np.take_along_axis(own, best // len(self.fine), 1) * len(self.fine) + best % len(self.fine))
+        return np.concatenate(out)
+
     def codes(self, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Subspace codes of residuals, and how far each lies from its code."""
         codes = np.stack([nearest(rest[:, cut], book, 1)[:, 0] for cut, book in zip(self.cuts, self.books)], 1)
@@ -90,13 +113,10 @@ def meet(group: pd.DataFrame, model: Quantiser, similarity: float) -> pd.DataFra
     vectors = unit(np.stack(group["vector"].to_numpy()).astype(float))
     codes = np.stack([np.frombuffer(c, np.uint8) for c in group["codes"]])
     off, copies, ids = (group[c].to_numpy() for c in ("off", "copies", "first"))
-    # A pair that also shares a list of a lower number is counted there.
     lists = np.stack(group["lists"].to_numpy())
-    lower = np.unique(lists[lists < here])
-    shares = (lists[:, :, None] == lower).any(1).astype(np.float32)
     part = group["part"].to_numpy()
     twice = group["left"].iloc[0] != group["right"].iloc[0]
-    rest = vectors - model.coarse[here]
+    rest = vectors - model.centre(np.array([here]))
     reach = np.sqrt(max(0.0, 2 - 2 * similarity)) + off + 1e-6
     n_links, joined, root = np.zeros(len(ids), np.int64), [], np.arange(len(ids))
     for at in range(0, len(ids), 128):
@@ -104,10 +124,13 @@ def meet(group: pd.DataFrame, model: Quantiser, similarity: float) -> pd.DataFra
         possible = model.distances(rest[rows], codes) <= reach
         some = np.flatnonzero(possible.any(0))
         near = (vectors[rows] @ vectors[some].T >= similarity) & possible[:, some]
-        near &= shares[rows] @ shares[some].T == 0
         near &= np.arange(len(ids))[rows, None] != some
         if twice:  # vectors of the same part meet in that part's own block
             near &= part[rows, None] != part[some]
+        # A pair that also shares a list of a lower number is counted there.
+        one, other = np.nonzero(near)
+        mine, theirs = lists[at + one], lists[some[other]]
+        near[one, other] = ~((mine[:, :, None] == theirs[:, None]) & (mine < here)[:, :, None]).any((1, 2))
         n_links[rows] += near @ copies[some]
         for k in np.flatnonzero(near.any(1)):
             # The first neighbours of all are enough to join what belongs together.
@@ -165,23 +188,27 @@ def _links(distinct: DataFrame, n: int, similarity: float) -> DataFrame:
     # The index is fitted on a bounded sample, whatever the size of the table.
     sample = distinct.orderBy(F.xxhash64("first")).limit(SAMPLE).select("embedding").toArrow()["embedding"]
     sample = unit(np.stack([v.values.to_numpy() for v in sample]).astype(float))
-    model = Quantiser(sample, max(1, min(MOST_LISTS, n // LIST_SIZE, len(sample) // 10)))
+    model = Quantiser(sample, max(1, n // LIST_SIZE))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             vectors = unit(np.stack([v.values.to_numpy() for v in batch["embedding"]]).astype(float))
-            lists = nearest(vectors, model.coarse, PROBES)
-            for probe in range(lists.shape[1]):
-                codes, off = model.codes(vectors - model.coarse[lists[:, probe]])
-                yield pa.record_batch([
-                    batch["label"], batch["first"], batch["copies"], batch["embedding"].cast(pa.list_(pa.float64())), pa.array(lists[:, probe]),
-                    pa.array(list(np.sort(lists, axis=1)), pa.list_(pa.int64())), pa.array([c.tobytes() for c in codes], pa.binary()),
-                    pa.array(off)], ["label", "first", "copies", "vector", "list", "lists", "codes", "off"])
-
-    stored = distinct.select(F.col("label").cast("string").alias("label"), "first", "copies", "embedding").mapInArrow(
-        index, "label string, first long, copies long, vector array<double>, list long, lists array<long>, codes binary, off double")
+            lists = np.sort(model.lists(vectors), axis=1)
+            probes = lists.shape[1]
+            codes, off = model.codes(np.repeat(vectors, probes, 0) - model.centre(lists.ravel()))
+            places = pa.StructArray.from_arrays(
+                [pa.array(lists.ravel()), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(off)], ["list", "codes", "off"])
+            yield pa.record_batch([
+                batch["label"], batch["first"], batch["copies"], batch["embedding"].cast(pa.list_(pa.float64())),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, lists.size + 1, probes), pa.int32()), places)],
+                ["label", "first", "copies", "vector", "places"])
+
+    stored = saved(distinct.select(F.col("label").cast("string").alias("label"), "first", "copies", "embedding").mapInArrow(
+        index, "label string, first long, copies long, vector array<double>, places array<struct<list: long, codes: binary, off: double>>"),
+        "indexed-vectors")
+    stored = stored.select("label", "first", "copies", "vector", F.col("places.list").alias("lists"), F.inline("places"))
     blocks = meeting_blocks(stored, ["label", "list"], "first", BLOCK // 2)
     return blocks.groupBy("label", "list", "left", "right").applyInPandas(
         lambda group: meet(group, model, similarity), "a long, b long, n long")

@@ -110,7 +110,7 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     members = distinct.select("first", "print", F.inline(tables))
     blocks = meeting_blocks(members, ["table", "bits"], "print", BLOCK // 2)
     return blocks.groupBy("table", "bits", "left", "right").agg(F.collect_list(F.struct("print", "first")).alias("m")) \
-        .select(F.col("m.print").alias("prints"), F.col("m.first").alias("ids")).mapInArrow(link, "a long, b long")
+        .where(F.size("m") > 1).select(F.col("m.print").alias("prints"), F.col("m.first").alias("ids")).mapInArrow(link, "a long, b long")
 
 
 def with_components(distinct: DataFrame, radius: int) -> DataFrame:
