@@ -104,11 +104,13 @@ def _named(df: DataFrame, prefix: str, name: Column, value: str) -> DataFrame:
 
 
 def feature_tuples(labs: DataFrame, doses: DataFrame, procedure_counts: DataFrame,
-                   patients: DataFrame, legacy: bool = False) -> DataFrame:
+                   patients: DataFrame, legacy: bool = False, prefix: bool = True) -> DataFrame:
     """Every family's event rows under prefixed names, before summing.
 
     ``labs`` and ``doses`` are the lab and drug extracts, ``procedure_counts``
-    the procedure extract and ``patients`` the patient extract.
+    the procedure extract and ``patients`` the patient extract. With
+    ``prefix=False`` names stand alone, as in earlier feature files, so a lab
+    test and a procedure code that are written alike become one feature.
     """
     lab = _named(labs.where(F.col("itemid").isNotNull() & F.col("featurevalue").isNotNull()),
                  LAB, F.col("itemid"), "featurevalue")
@@ -117,7 +119,10 @@ def feature_tuples(labs: DataFrame, doses: DataFrame, procedure_counts: DataFram
     proc = _named(procedure_counts.where(F.col("icd9_code").isNotNull()),
                   PROC, F.col("icd9_code"), "featurecount")
     demo = _demographic_rows(patients, legacy)
-    return reduce(DataFrame.unionByName, [lab, rx, proc, demo])
+    tuples = reduce(DataFrame.unionByName, [lab, rx, proc, demo])
+    if prefix:
+        return tuples
+    return tuples.withColumn("feature", F.expr("substring(feature, locate(':', feature) + 1)"))
 
 
 def merge_features(tuples: DataFrame) -> DataFrame:

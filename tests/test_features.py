@@ -57,6 +57,19 @@ def test_demographics_and_legacy_collision(spark):
     assert legacy == {(1, "demo:M"): 6.0, (2, "demo:F"): 5.0}
 
 
+def test_names_without_prefix_share_one_name_space(spark):
+    labs = spark.createDataFrame([(1, 331, 0.5)], "subject_id long, itemid long, featurevalue double")
+    doses = spark.createDataFrame([(1, "NaCl: 0.9%", 2.0)], "subject_id long, drug string, featurevalue double")
+    codes = spark.createDataFrame([(1, "331", 4), (1, "0331", 1)], "subject_id long, icd9_code string, featurecount long")
+    pts = spark.createDataFrame([(1, "M", 1, 5)], "subject_id long, gender string, gender_indicator int, age_group_indicator int")
+    merged = fe.merge_features(fe.feature_tuples(labs, doses, codes, pts, prefix=False))
+    assert as_dict(merged, "feature") == {
+        ("331",): 4.5, ("0331",): 1.0, ("NaCl: 0.9%",): 2.0, ("M",): 1.0, ("age_group",): 5.0}
+    merged = fe.merge_features(fe.feature_tuples(labs, doses, codes, pts))
+    assert as_dict(merged, "feature") == {("lab:331",): 0.5, ("proc:331",): 4.0, ("proc:0331",): 1.0,
+                                          ("rx:NaCl: 0.9%",): 2.0, ("demo:M",): 1.0, ("demo:age_group",): 5.0}
+
+
 def test_vocabulary_binary_order_and_vectors(spark):
     merged = spark.createDataFrame(
         [(1, "rx:b", 2.0), (1, "demo:M", 1.0), (2, "rx:B", 0.0), (2, "lab:7", 3.5),
