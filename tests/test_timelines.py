@@ -114,6 +114,30 @@ def test_closest_pairs_are_matched_first(spark, people, span):
     assert {r.row_id: (r.control_row_id, r.age_gap_days) for r in matching.matched_controls(frame).collect()} == expected
 
 
+def by_closest_pair(rows):
+    """Row ids of cases and their controls: all pairs in order, each matched if both are free."""
+    pairs = sorted((abs(a[4] - b[4]), a[0], b[0]) for a in rows if a[2] for b in rows if not b[2] and a[3] == b[3] and abs(a[4] - b[4]) <= 365)
+    found, used = {}, set()
+    for gap, case, control in pairs:
+        if not used & {case, control}:
+            used |= {case, control}
+            found[case] = control, gap
+    return found
+
+
+@pytest.mark.parametrize("ages", [
+    lambda k, rng: 2 * rng.randint(0, 20) + k % 2,  # cases and controls by turns, many on each day
+    lambda k, rng: 1000 * rng.randint(-3, 40) + rng.choice([0, 200, 400, 600]) * (k % 2) + rng.randint(0, 9),
+    lambda k, rng: 300 * rng.randint(0, 200) + 150 * (k % 2)])
+def test_matching_takes_few_rounds(spark, monkeypatch, ages):
+    rng, copies = random.Random(7), []
+    monkeypatch.setattr(matching, "stored", lambda df: copies.append(1) or df.localCheckpoint())
+    rows = [(row, row + 5000, k % 2 == 0, 1, ages(k, rng)) for k, row in enumerate(rng.sample(range(9000), 1200))]
+    found = matching.matched_controls(spark.createDataFrame(rows, "row_id long, subject_id long, is_case boolean, sex int, age int")).collect()
+    assert {r.row_id: (r.control_row_id, r.age_gap_days) for r in found if r.control_row_id is not None} == by_closest_pair(rows)
+    assert len(found) == 600 and len(copies) <= 6
+
+
 def test_cox_weights_maximise_the_likelihood(spark):
     rng = np.random.default_rng(6)
     x = rng.integers(0, [2, 7, 2], (400, 3))
