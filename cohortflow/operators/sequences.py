@@ -47,7 +47,8 @@ def frequent_drug_sequences(orders: DataFrame, percent: int = 10, least: int = 2
     all_found = [found]
     while not all_found[-1].isEmpty():
         later = F.array_min(F.filter("days", lambda day: day > F.col("day")))
-        longer = reached.join(starts, "subject_id").select("subject_id", F.array_append("drugs", F.col("drug")).alias("drugs"), later.alias("day")) \
+        # Both sides grow with the patients, so neither is sent to every task.
+        longer = reached.join(starts.hint("merge"), "subject_id").select("subject_id", F.array_append("drugs", F.col("drug")).alias("drugs"), later.alias("day")) \
             .where("day is not null")
         found, reached = common(longer)
         all_found.append(found)

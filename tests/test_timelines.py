@@ -91,6 +91,14 @@ def test_frequent_drug_sequences(spark):
     assert {tuple(r.drugs): r.patients for r in found} == {path: n for path, n in counts.items() if n >= max(2, len(days) / 2)}
 
 
+def test_patients_on_a_path_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sequences, "stored", lambda df: df.explain() or df.localCheckpoint())
+    orders = spark.createDataFrame([(k, k % 5, "abc"[k % 3], day(k), None) for k in range(30)], ORDERS)
+    assert not sequences.frequent_drug_sequences(orders, percent=90).isEmpty()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin [subject_id" in plans and "BroadcastHashJoin [subject_id" not in plans
+
+
 def test_daily_summaries_count_patients_once(spark):
     labs = spark.createDataFrame([(k, k % 3000, 1, day(k % 50), 1.0) for k in range(9000)], LABS)
     orders = spark.createDataFrame([(k, k % 3000 + 1500, "a", day(k % 20), None) for k in range(6000)], ORDERS)
