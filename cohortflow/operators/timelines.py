@@ -7,10 +7,14 @@ drug and by span. Repeated rows are merged before they meet other rows.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPAN_DAYS = 32
+#: Rows that one task puts in order at a time, where rows are many times those of the tables.
+TASK_ROWS = 1_000_000
 
 
 def day_number(time: str | Column) -> Column:
@@ -29,7 +33,18 @@ def finite_results(labs: DataFrame) -> DataFrame:
     return usable.groupBy("subject_id", "itemid", "charttime").agg(F.max("valuenum").alias("valuenum"))
 
 
-def latest_results_before(moments: DataFrame, results: DataFrame, days: int = SPAN_DAYS) -> DataFrame:
+def tasks_for(moments: DataFrame, tests: DataFrame) -> int:
+    """How many tasks it takes to look up every test of a patient at each moment, with ``TASK_ROWS`` each.
+
+    Both tables have a ``subject_id``. The tables themselves are far smaller
+    than what they give together, so their size says little about it.
+    """
+    times = moments.groupBy("subject_id").agg(F.count(F.lit(1)).alias("times"))
+    rows = tests.groupBy("subject_id").agg(F.count(F.lit(1)).alias("tests")).join(times, "subject_id").agg(F.sum(F.col("times") * F.col("tests"))).first()[0]
+    return max(moments.sparkSession.sparkContext.defaultParallelism, ceil((rows or 0) / TASK_ROWS))
+
+
+def latest_results_before(moments: DataFrame, results: DataFrame, tasks: int, days: int = SPAN_DAYS) -> DataFrame:
     """The latest result of every lab test strictly before each moment of a patient.
 
     ``moments`` has distinct ``subject_id, at``; ``results`` comes from
@@ -37,6 +52,7 @@ def latest_results_before(moments: DataFrame, results: DataFrame, days: int = SP
     valuenum``. Results and moments of a patient and test are read in order of
     time within each span. What was known when a span began is carried over
     from the last result of the spans before it, so spans are independent.
+    They are dealt among as many tasks as :func:`tasks_for` says.
     """
     key, span = ["subject_id", "itemid"], span_of(day_number("at"), days).alias("span")
     events = results.select(*key, F.col("charttime").alias("at"), F.struct("charttime", "valuenum").alias("known")) \
@@ -45,15 +61,21 @@ def latest_results_before(moments: DataFrame, results: DataFrame, days: int = SP
     asked = moments.join(tests, "subject_id").where("at > first") \
         .select(*key, span, "at", F.lit(None).cast(events.schema["known"].dataType).alias("known"), F.lit(True).alias("asked"))
 
-    # One row for each span with results or moments: few, however many events there are.
-    spans = events.union(asked).groupBy(*key, "span").agg(F.max("known").alias("last"), F.max("asked").alias("asked"))
+    # One row for each span with results or moments: few, however many events there are. Moments are
+    # merged before they meet the tests, as each of them meets every test of its patient.
+    visited = moments.groupBy("subject_id", span).agg(F.max("at").alias("at")).join(tests, "subject_id").where("at > first") \
+        .select(*key, "span", F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("double"), F.lit(True))
+    spans = events.select(*key, "span", "known.*", "asked").union(visited).groupBy(*key, "span").agg(
+        F.max("charttime").alias("charttime"), F.max_by("valuenum", "charttime").alias("valuenum"), F.max("asked").alias("asked")) \
+        .withColumn("last", F.when(F.col("charttime").isNotNull(), F.struct("charttime", "valuenum")))
     before = Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     carried = spans.withColumn("known", F.last("last", ignorenulls=True).over(before)).where("asked and known is not null") \
         .select(*key, "span", F.lit(None).cast("timestamp_ntz").alias("at"), "known", F.lit(False).alias("asked"))
 
     # A moment comes before a result of the same time, which is not earlier.
     order = Window.partitionBy(*key, "span").orderBy(F.asc_nulls_first("at"), F.desc("asked"))
-    return events.union(carried).union(asked).withColumn("known", F.last("known", ignorenulls=True).over(order)) \
+    return events.union(carried).union(asked).repartition(tasks, *key, "span") \
+        .withColumn("known", F.last("known", ignorenulls=True).over(order)) \
         .where("asked").select("subject_id", "at", "itemid", "known.*")
 
 
@@ -66,8 +88,11 @@ def lab_values_before_orders(orders: DataFrame, labs: DataFrame) -> DataFrame:
     without a start give no row.
     """
     timed = orders.where("subject_id is not null and startdate is not null").select("row_id", "subject_id", "drug", "startdate")
-    known = latest_results_before(timed.select("subject_id", F.col("startdate").alias("at")).distinct(), finite_results(labs))
-    return timed.join(known.withColumnRenamed("at", "startdate"), ["subject_id", "startdate"]) \
+    moments, results = timed.select("subject_id", F.col("startdate").alias("at")).distinct(), finite_results(labs)
+    tasks = tasks_for(timed, labs.select("subject_id", "itemid").distinct())
+    # Both sides grow with the orders, so neither is sent to every task.
+    known = latest_results_before(moments, results, tasks).withColumnRenamed("at", "startdate").repartition(tasks, "subject_id", "startdate").hint("merge")
+    return timed.join(known, ["subject_id", "startdate"]) \
         .select("row_id", "subject_id", "drug", "startdate", "itemid", "charttime", "valuenum")
 
 

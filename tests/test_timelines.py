@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions
 
 from cohortflow.operators import activity, linkage, matching, sequences, survival, timelines
 
@@ -46,6 +47,15 @@ def test_latest_results_before_orders(spark, orders):
     assert len(rows) == len(set(rows)) and set(rows) == expected and expected
 
 
+def test_tasks_look_up_few_rows_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "TASK_ROWS", 500)
+    orders = spark.createDataFrame([(k, k % 20, "a", day(k // 20 + 1), None) for k in range(800)], ORDERS)
+    labs = spark.createDataFrame([(k, k % 20, k // 20, day(0), 1.0) for k in range(600)], LABS)
+    found = timelines.lab_values_before_orders(orders, labs)
+    sizes = [r["count"] for r in found.groupBy(functions.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800 * 30 and max(sizes) <= 5 * 500
+
+
 def test_episodes_and_shared_days(spark, orders):
     episodes = timelines.drug_exposure_episodes(spark.createDataFrame(orders, ORDERS))
     taken: dict = {}
