@@ -30,6 +30,8 @@ from cohortflow.llm.storage import saved
 LEAST, BEST, COVERED = 10, 2000, 50
 #: Bytes of text that a task counts before it sends what it found.
 CHUNK = 1 << 23
+#: Words, phrases and rows that a task handles at once while it counts a chunk.
+STEP = 1 << 16
 #: Size of the bit map of phrases to grow, as a power of two.
 MAP_BITS = 26
 END = b"\xff"  # ends a piece of text; never part of a UTF-8 text
@@ -73,8 +75,15 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 def numbered_words(text: bytes) -> tuple[np.ndarray, list[bytes]]:
     """The words of a text as numbers, with 0 between pieces, and what the numbers mean."""
     vocabulary = Numbered({END: 0})
-    words = text.lower().translate(PIECE_ENDS).replace(END, b" \xff ").split()
-    return np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words)), list(vocabulary)
+    text = text.lower().translate(PIECE_ENDS)
+    numbers, at = [np.zeros(0, np.int32)], 0
+    while at < len(text):
+        # The words themselves take many times the room of the text, so they are made in steps that end with a piece.
+        end = text.find(END, at + STEP)
+        words = text[at:end if end > 0 else len(text)].replace(END, b" \xff ").split()
+        numbers.append(np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words)))
+        at = end if end > 0 else len(text)
+    return np.concatenate(numbers), list(vocabulary)
 
 
 def hashes(words: list[bytes]) -> np.ndarray:
@@ -86,6 +95,11 @@ def in_map(keys: np.ndarray, bit_map: np.ndarray) -> np.ndarray:
     return (bit_map[keys >> np.uint64(6)] >> (keys & np.uint64(63))) & np.uint64(1) != 0
 
 
+def in_steps(columns: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns of a table, ``STEP`` at a time; at least one part, which may be empty."""
+    return (columns[:, at:at + STEP] for at in range(0, max(1, columns.shape[1]), STEP))
+
+
 def phrase_counts(documents: DataFrame, size: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """How often each phrase of ``size`` words occurs, as ``lang, w1, w2, w3, a``.
 
@@ -97,21 +111,23 @@ def phrase_counts(documents: DataFrame, size: int, wanted: Callable[[np.ndarray]
         for lang, text in chunks(batches):
             words, meaning = numbered_words(text)
             windows = np.stack([words[k:len(words) - size + 1 + k] for k in range(size)]) if len(words) >= size \
-                else np.zeros((size, 0), np.int64)
+                else np.zeros((size, 0), np.int32)
             windows = windows[:, windows.all(axis=0)]
             if wanted:
-                windows = windows[:, wanted(hashes(meaning)[windows])]
+                hashed = hashes(meaning)
+                windows = np.concatenate([some[:, wanted(hashed[some])] for some in in_steps(windows)], axis=1)
             # Phrases are told apart by one number, made word by word.
-            keys = windows[0]
+            keys = windows[0].astype(np.int64)
             for k in range(1, size):
                 if k > 1:
                     keys = np.unique(keys, return_inverse=True)[1]
                 keys = (keys << 32) | windows[k]
             _, first, times = np.unique(keys, return_index=True, return_counts=True)
             names = pa.array(meaning, pa.binary()).view(pa.string())
-            places = [names.take(pa.array(windows[k][first])) if k < size else pa.nulls(len(first), pa.string()) for k in range(3)]
-            yield pa.record_batch([pa.array([lang] * len(first), pa.string()), *places, pa.array(times)],
-                                  ["lang", "w1", "w2", "w3", "a"])
+            for found in in_steps(np.stack([first, times])):
+                places = [names.take(pa.array(windows[k][found[0]])) if k < size else pa.nulls(found.shape[1], pa.string()) for k in range(3)]
+                yield pa.record_batch([pa.array([lang] * found.shape[1], pa.string()), *places, pa.array(found[1])],
+                                      ["lang", "w1", "w2", "w3", "a"])
 
     return documents.select("lang", "text").mapInArrow(count, COUNTS).groupBy("lang", "w1", "w2", "w3").agg(F.sum("a").alias("a"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -63,6 +64,17 @@ def direct_collocations(rows, best: int, least: int) -> list[tuple]:
     return sorted(found)
 
 
+def test_words_are_numbered_in_little_memory():
+    text = b"Some words, made up for the test; they go on. " * 50_000
+    tracemalloc.start()
+    numbers, meaning = phrases.numbered_words(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * len(text)
+    assert [meaning[n] for n in numbers[:13]] == b"some words \xff made up for the test \xff they go on \xff".split()
+    assert len(numbers) == 13 * 50_000 and (numbers.reshape(-1, 13) == numbers[:13]).all()
+
+
 @pytest.mark.parametrize("best", [3, 12, 2000])
 def test_collocations(spark, monkeypatch, best):
     monkeypatch.setattr(phrases, "CHUNK", 500)  # many partial counts, and texts cut at the ends of pieces
