streaming_labs_after_orders: let orders wait only on days they can meet results

Symptom: Linking orders with later lab results used 4,461 JVM CPU seconds per GB of input, nearly all of it in the join that keeps waiting rows.
Evidence: Every order was stored once for each of three days, although the 48 hours of an order that starts at midnight end with the second day. The join stored 2.22 million rows for 0.47 million orders and 0.81 million results.
Fix: The last day is now that of the last moment before the 48 hours end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1852 -> 1528 s, shuffle 0.61 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9967 -> 6636 s, shuffle 3.71 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2016 -> 1255 s, shuffle 0.62 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -159,17 +159,20 @@ def start_labs_after_orders(spark: SparkSession, prescriptions_path: str, labeve
     older than the newest of their stream still find all partners; rows that
     can find none any more are forgotten. A pair is written once, also after a
     stop and restart. Both sides meet by patient and day, so the waiting rows
-    of a patient with very many events are spread over tasks.
+    of a patient with very many events are spread over tasks. An order waits
+    once for each day it can meet results of: one that ends at midnight does
+    not wait on the day after.
     """
     prefer_rocksdb_state(spark)
     delay, wait = f"{late_days * 24 + 1} hours", F.make_dt_interval(hours=F.lit(hours))
+    last_moment = F.col("startdate") + wait - F.expr("INTERVAL '0.000001' SECOND")
     day = lambda time: F.unix_date(F.to_date(time))
     # Watermarks need times with a zone; these are read as UTC, which has no summer time.
     moment = lambda time: F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time)))
     orders = read_event_stream(spark, prescriptions_path, "prescriptions", max_files_per_trigger) \
         .where("subject_id is not null and startdate is not null") \
         .select(F.col("row_id").alias("order_row_id"), "subject_id", "drug", "startdate",
-                moment("startdate").alias("ordered"), F.explode(F.sequence(day("startdate"), day(F.col("startdate") + wait))).alias("day")) \
+                moment("startdate").alias("ordered"), F.explode(F.sequence(day("startdate"), day(last_moment))).alias("day")) \
         .withWatermark("ordered", delay)
     labs = read_event_stream(spark, labevents_path, "labevents", max_files_per_trigger) \
         .where("subject_id is not null and charttime is not null") \

@@ -151,6 +151,24 @@ def test_labs_after_orders_in_any_cut_and_order(spark, workdir):
     assert sorted((r.order_row_id, r.lab_row_id) for r in spark.read.parquet(out).collect()) == expected
 
 
+def test_orders_wait_only_on_days_they_can_meet_results(spark, workdir):
+    def hours(n, short=0):
+        return T0 + dt.timedelta(hours=n, microseconds=-short)
+
+    orders = [(1, 1, "a", T0), (2, 1, None, T0), (3, 1, "b", hours(5)), (4, None, "a", T0), (5, 1, "a", None)]
+    labs = [(1, 1, 7, T0), (2, 1, 7, hours(48, short=1)), (3, 1, None, hours(48)), (4, 1, 7, hours(53, short=1)), (5, 1, 7, hours(53)),
+            (6, None, 7, T0), (7, 1, 7, None), (8, 2, 7, T0)]
+    land(raw(spark, "prescriptions", orders, ["row_id", "subject_id", "drug", "startdate"]), workdir, "orders")
+    land(raw(spark, "labevents", labs, ["row_id", "subject_id", "itemid", "charttime"]), workdir, "labs")
+    out = os.path.join(workdir, "pairs")
+    query = sj.start_labs_after_orders(spark, os.path.join(workdir, "orders"), os.path.join(workdir, "labs"), out,
+                                       os.path.join(workdir, "checkpoint"))
+    assert sorted((r.order_row_id, r.lab_row_id) for r in spark.read.parquet(out).collect()) == [
+        (1, 1), (1, 2), (2, 1), (2, 2), (3, 2), (3, 3), (3, 4)]
+    # Two days for each order from midnight, three for the other, and the six results with patient and time.
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] == 2 + 2 + 3 + 6
+
+
 def test_feature_table_follows_corrections_and_new_maxima(spark, workdir):
     def batch(number, labs=(), orders=(), corrections=()):
         return feature_table.apply_batch(
