streaming_labs_after_orders: write streaming state without looking up each entry first

Symptom: After orders wait on fewer days, linking them with lab results still used 3,687 JVM CPU seconds per GB of input.
Evidence: A profile of the tasks showed RocksDB reading every entry before it was written or removed, only to report the number of entries.
Fix: That count is now off, unless the session sets spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows. This holds for all streaming jobs; their progress reports no longer give the total number of state rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1852 -> 1528 s, shuffle 0.61 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9967 -> 6636 s, shuffle 3.71 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2016 -> 1255 s, shuffle 0.62 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -29,6 +29,7 @@ EMPTY_BATCH = -1
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ROW_COUNT_KEY = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def prefer_rocksdb_state(spark: SparkSession) -> None:
@@ -36,10 +37,13 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
 
     The running totals have one entry per patient (or patient and test), far
     more than executor memory holds at scale; RocksDB keeps them on local disk
-    and checkpoints them incrementally. A provider set by the user wins.
+    and checkpoints them incrementally. RocksDB would look up every entry
+    before it writes or removes it, only to report how many there are, so that
+    count is off. Settings made by the user win.
     """
-    if spark.conf.get(STATE_STORE_KEY, None) is None:
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    for key, value in ((STATE_STORE_KEY, ROCKSDB_STATE_STORE), (STATE_ROW_COUNT_KEY, "false")):
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def stream_source(spark: SparkSession, path: str) -> str:

@@ -169,6 +169,15 @@ def test_orders_wait_only_on_days_they_can_meet_results(spark, workdir):
     assert query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] == 2 + 2 + 3 + 6
 
 
+def test_state_settings_of_the_user_win(spark):
+    session = spark.newSession()
+    sj.prefer_rocksdb_state(session)
+    assert session.conf.get(sj.STATE_STORE_KEY) == sj.ROCKSDB_STATE_STORE and session.conf.get(sj.STATE_ROW_COUNT_KEY) == "false"
+    session.conf.set(sj.STATE_ROW_COUNT_KEY, "true")
+    sj.prefer_rocksdb_state(session)
+    assert session.conf.get(sj.STATE_ROW_COUNT_KEY) == "true"
+
+
 def test_feature_table_follows_corrections_and_new_maxima(spark, workdir):
     def batch(number, labs=(), orders=(), corrections=()):
         return feature_table.apply_batch(
