lab_values_before_orders: multiply rows only after the last shuffle

Symptom: The query shuffled 249 MB for 0.03 GB of input.
Evidence: Each order time was paired with every lab test of its patient before a shuffle, and these 3.7 million rows were shuffled once more to be joined with the orders.
Fix: Orders and lab results are now shuffled as they are, by patient and 32-day span. There each order meets the results that were the latest of their test at its time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 689 -> 511 s, shuffle 2.71 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.31 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 363 -> 201 MB; at 6 GB of input CPU 2922 -> 1952 s, shuffle 17.59 -> 7.76 GB, spill 2.88 -> 0.00 GB, read 1.93 -> 1.84 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 1611 -> 738 MB; with hot keys, at 1 GB of input CPU 783 -> 504 s, shuffle 2.35 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.31 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 396 -> 201 MB.

@@ -45,38 +45,39 @@ def tasks_for(moments: DataFrame, tests: DataFrame) -> int:
 
 
 def latest_results_before(moments: DataFrame, results: DataFrame, tasks: int, days: int = SPAN_DAYS) -> DataFrame:
-    """The latest result of every lab test strictly before each moment of a patient.
-
-    ``moments`` has distinct ``subject_id, at``; ``results`` comes from
-    :func:`finite_results`. Returns ``subject_id, at, itemid, charttime,
-    valuenum``. Results and moments of a patient and test are read in order of
-    time within each span. What was known when a span began is carried over
-    from the last result of the spans before it, so spans are independent.
-    They are dealt among as many tasks as :func:`tasks_for` says.
+    """Every row of ``moments`` with the latest result of each lab test strictly before it.
+
+    ``moments`` has ``subject_id`` and ``at``, and may have other columns and
+    repeated rows; ``results`` comes from :func:`finite_results`. Adds
+    ``itemid, charttime, valuenum``. A result is the latest until the next one
+    of its test. What was known when a span began is carried over from the last
+    result of the spans before it, so moments meet only results of their span.
+    Spans are dealt among as many tasks as :func:`tasks_for` says, and rows
+    multiply only there, after they were dealt.
     """
-    key, span = ["subject_id", "itemid"], span_of(day_number("at"), days).alias("span")
-    events = results.select(*key, F.col("charttime").alias("at"), F.struct("charttime", "valuenum").alias("known")) \
-        .select(*key, span, "at", "known", F.lit(False).alias("asked"))
+    key = ["subject_id", "itemid"]
+    # Every result has a span. The filter and the alias make both uses of the events alike to the planner, so they share a shuffle.
+    events = results.select(*key, span_of(day_number("charttime"), days).alias("span"), F.col("charttime").alias("charttime"), "valuenum") \
+        .where("span is not null")
     tests = results.groupBy(*key).agg(F.min("charttime").alias("first"))
-    asked = moments.join(tests, "subject_id").where("at > first") \
-        .select(*key, span, "at", F.lit(None).cast(events.schema["known"].dataType).alias("known"), F.lit(True).alias("asked"))
-
-    # One row for each span with results or moments: few, however many events there are. Moments are
-    # merged before they meet the tests, as each of them meets every test of its patient.
-    visited = moments.groupBy("subject_id", span).agg(F.max("at").alias("at")).join(tests, "subject_id").where("at > first") \
-        .select(*key, "span", F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("double"), F.lit(True))
-    spans = events.select(*key, "span", "known.*", "asked").union(visited).groupBy(*key, "span").agg(
-        F.max("charttime").alias("charttime"), F.max_by("valuenum", "charttime").alias("valuenum"), F.max("asked").alias("asked")) \
-        .withColumn("last", F.when(F.col("charttime").isNotNull(), F.struct("charttime", "valuenum")))
-    before = Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    carried = spans.withColumn("known", F.last("last", ignorenulls=True).over(before)).where("asked and known is not null") \
-        .select(*key, "span", F.lit(None).cast("timestamp_ntz").alias("at"), "known", F.lit(False).alias("asked"))
-
-    # A moment comes before a result of the same time, which is not earlier.
-    order = Window.partitionBy(*key, "span").orderBy(F.asc_nulls_first("at"), F.desc("asked"))
-    return events.union(carried).union(asked).repartition(tasks, *key, "span") \
-        .withColumn("known", F.last("known", ignorenulls=True).over(order)) \
-        .where("asked").select("subject_id", "at", "itemid", "known.*")
+    timed = moments.withColumn("span", span_of(day_number("at"), days))
+
+    # One row for each span with results and one for each with moments: few, however many events there are.
+    # Moments are merged before they meet the tests, as each of them meets every test of its patient.
+    latest = events.groupBy(*key, "span").agg(F.max("charttime").alias("charttime"), F.max_by("valuenum", "charttime").alias("valuenum"))
+    visited = timed.groupBy("subject_id", "span").agg(F.max("at").alias("at")).join(tests, "subject_id").where("at > first") \
+        .select(*key, "span", F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("double"))
+    # A visit comes before the results of its span.
+    before = Window.partitionBy(*key).orderBy("span", F.asc_nulls_first("charttime")).rowsBetween(Window.unboundedPreceding, -1)
+    result = F.when(F.col("charttime").isNotNull(), F.struct("charttime", "valuenum"))
+    carried = latest.union(visited).withColumn("known", F.last(result, ignorenulls=True).over(before)) \
+        .where("charttime is null and known is not null").select(*key, "span", "known.*")
+
+    following = Window.partitionBy("subject_id", "span", "itemid").orderBy("charttime")
+    known = events.union(carried).repartition(tasks, "subject_id", "span").withColumn("next", F.lead("charttime").over(following))
+    # Both sides grow with the events, so neither is sent to every task.
+    return timed.repartition(tasks, "subject_id", "span").join(known.hint("merge"), ["subject_id", "span"]) \
+        .where("at > charttime and (next is null or at <= next)").drop("span", "next")
 
 
 def lab_values_before_orders(orders: DataFrame, labs: DataFrame) -> DataFrame:
@@ -87,13 +88,10 @@ def lab_values_before_orders(orders: DataFrame, labs: DataFrame) -> DataFrame:
     valuenum``. Of several results of that time the greatest counts. Orders
     without a start give no row.
     """
-    timed = orders.where("subject_id is not null and startdate is not null").select("row_id", "subject_id", "drug", "startdate")
-    moments, results = timed.select("subject_id", F.col("startdate").alias("at")).distinct(), finite_results(labs)
+    timed = orders.where("subject_id is not null and startdate is not null").select("row_id", "subject_id", "drug", F.col("startdate").alias("at"))
     tasks = tasks_for(timed, labs.select("subject_id", "itemid").distinct())
-    # Both sides grow with the orders, so neither is sent to every task.
-    known = latest_results_before(moments, results, tasks).withColumnRenamed("at", "startdate").repartition(tasks, "subject_id", "startdate").hint("merge")
-    return timed.join(known, ["subject_id", "startdate"]) \
-        .select("row_id", "subject_id", "drug", "startdate", "itemid", "charttime", "valuenum")
+    return latest_results_before(timed, finite_results(labs), tasks) \
+        .select("row_id", "subject_id", "drug", F.col("at").alias("startdate"), "itemid", "charttime", "valuenum")
 
 
 def drug_exposure_episodes(orders: DataFrame) -> DataFrame:

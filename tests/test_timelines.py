@@ -56,6 +56,24 @@ def test_tasks_look_up_few_rows_however_many_there_are(spark, monkeypatch):
     assert sum(sizes) == 800 * 30 and max(sizes) <= 5 * 500
 
 
+def test_only_rows_of_the_tables_are_shuffled(spark):
+    def shuffled(plan):
+        written = plan.metrics().get("shuffleRecordsWritten")
+        return (written.get().value() if written.isDefined() else 0) + sum(shuffled(plan.children().apply(k)) for k in range(plan.children().size()))
+
+    orders = spark.createDataFrame([(k, k % 20, "a", day(k // 20 + 1), None) for k in range(800)] * 2, ORDERS)
+    labs = spark.createDataFrame([(k, k % 20, k // 20, day(0), 1.0) for k in range(600)], LABS)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = timelines.lab_values_before_orders(orders, labs)
+        # Orders that come twice give their rows twice.
+        assert len(found.collect()) == 2 * 800 * 30
+        assert shuffled(found._jdf.queryExecution().executedPlan()) < 800 * 30 / 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_episodes_and_shared_days(spark, orders):
     episodes = timelines.drug_exposure_episodes(spark.createDataFrame(orders, ORDERS))
     taken: dict = {}
